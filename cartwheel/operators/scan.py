@@ -89,3 +89,25 @@ def ordinals(df: DataFrame, order_col: str, name: str = "ordinal", buckets: int
 
 def all_of(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds)
+
+
+def dense_ids(df: DataFrame, col: str, name: str = "id") -> DataFrame:
+    """0-based dense ids for the distinct values of ``col`` in ascending order.
+
+    The distinct values are range-partitioned and sorted, then each row's id is
+    its position inside its partition plus the number of values in earlier
+    partitions. The sorted frame is checkpointed to the shared checkpoint folder
+    so both passes see the same partition boundaries.
+    """
+    from cartwheel.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    d = (df.select(col).distinct().orderBy(col)
+         .withColumn("_pid", F.spark_partition_id())
+         .withColumn("_mid", F.monotonically_increasing_id())
+         .checkpoint())
+    sizes = d.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = d.join(F.broadcast(offsets), "_pid")
+    return out.select(col, (F.col("_off") + F.col("_mid") - F.col("_first")).alias(name))
