@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.text import collapse_ws, int_text, is_blank, norm_code, num_text, trim_ws
 
-EMPTY_STRINGS = F.array().cast("array<string>")
-
-
 def with_invoice(lines: DataFrame) -> DataFrame:
     """Lines that carry an invoice number, with ``invoice`` = trimmed InvoiceNo."""
     return lines.where(~is_blank("InvoiceNo")).withColumn("invoice", trim_ws("InvoiceNo"))
@@ -105,5 +102,3 @@ def clean_description_text(c: str = "Description") -> Column:
     d = collapse_ws(c)
     return F.when(d != "", d)
 
-
-EMPTY = EMPTY_STRINGS
