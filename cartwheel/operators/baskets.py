@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.text import collapse_ws, int_text, is_blank, norm_code, num_text, trim_ws
 
+
 def with_invoice(lines: DataFrame) -> DataFrame:
     """Lines that carry an invoice number, with ``invoice`` = trimmed InvoiceNo."""
     return lines.where(~is_blank("InvoiceNo")).withColumn("invoice", trim_ws("InvoiceNo"))
