@@ -292,3 +292,147 @@ def customers_by_country_job(spark, root):
 
 def unit_price_quantiles_job(spark, root):
     return unit_price_quantiles(_lines(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names) stating what the exact jobs above return. The text helpers mirror the
+# column expressions in cartwheel.functions.text.
+
+_WS = r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_DEC = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _trim(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _code(x: str) -> str:
+    return _trim(f"regexp_replace(lower({x}), '{_WS}+', ' ', 'g')")
+
+
+def _collapse(x: str) -> str:
+    return _trim(f"regexp_replace({x}, '{_WS}+', ' ', 'g')")
+
+
+def _num(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({_trim(x)}, '{_DEC}') THEN TRY_CAST({_trim(x)} AS DOUBLE) END)"
+
+
+def _int(x: str) -> str:
+    n = _num(x)
+    return f"(CASE WHEN {n} > -2147483649 AND {n} < 2147483648 THEN CAST(trunc({n}) AS INTEGER) END)"
+
+
+def _blank(x: str) -> str:
+    return f"({x} IS NULL OR {_trim(x)} = '')"
+
+
+def _ts(x: str) -> str:
+    return f"try_strptime({_trim(x)}, '%m/%d/%Y %H:%M')"
+
+
+_KEPT = f"SELECT *, {_trim('InvoiceNo')} AS invoice FROM retail_lines WHERE NOT {_blank('InvoiceNo')}"
+_STOPS = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
+
+CAST_COLUMNS_SQL = f"""
+SELECT line_no, {_int('InvoiceNo')} AS InvoiceNo, StockCode, Description, {_int('Quantity')} AS Quantity,
+       {_num('UnitPrice')} AS UnitPrice, {_int('CustomerID')} AS CustomerID
+FROM retail_lines"""
+
+DROP_MISSING_INVOICES_SQL = f"SELECT * FROM retail_lines WHERE NOT {_blank('InvoiceNo')}"
+
+STOCK_CODES_SQL = f"""
+SELECT StockCode, {_code('StockCode')} AS code, count(*) AS n_lines FROM retail_lines GROUP BY StockCode"""
+
+COERCE_QUANTITY_SQL = f"SELECT line_no, {_num('Quantity')} AS quantity FROM retail_lines"
+
+INVOICE_CONCAT_SQL = f"""
+SELECT invoice AS InvoiceNo, string_agg({_code('StockCode')}, ',' ORDER BY line_no) AS codes
+FROM ({_KEPT}) GROUP BY invoice"""
+
+INVOICE_BASKETS_SQL = f"""
+WITH l AS (SELECT invoice, {_code('StockCode')} AS code FROM ({_KEPT}))
+SELECT invoice AS InvoiceNo, coalesce(list_sort(list(DISTINCT code) FILTER (WHERE code <> '')), []) AS items
+FROM l GROUP BY invoice"""
+
+CUSTOMER_ITEM_TOTALS_SQL = f"""
+SELECT CustomerID, Description, coalesce(sum({_num('Quantity')}), 0.0) AS total
+FROM ({_KEPT}) GROUP BY CustomerID, Description"""
+
+CUSTOMER_BASKETS_SQL = f"""
+WITH t AS ({CUSTOMER_ITEM_TOTALS_SQL})
+SELECT CustomerID, coalesce(list_sort(list(Description) FILTER (WHERE total >= 1)), []) AS items
+FROM t GROUP BY CustomerID"""
+
+BINARIZE_HOLDINGS_SQL = f"""
+WITH t AS ({CUSTOMER_ITEM_TOTALS_SQL})
+SELECT CustomerID, Description,
+       CASE WHEN isnan(total) THEN NULL WHEN total <= 0 THEN 0 WHEN total >= 1 THEN 1 END AS held
+FROM t"""
+
+CLEAN_DESCRIPTIONS_SQL = f"""
+SELECT line_no, array_to_string(list_filter(
+         CASE WHEN {_trim('Description')} = '' THEN []
+              ELSE regexp_split_to_array({_trim('Description')}, '{_WS}+') END,
+         lambda t: NOT list_contains({_STOPS}, t)
+                   AND NOT coalesce(regexp_full_match(t, '0|[1-9][0-9]*') AND TRY_CAST(t AS BIGINT) < 100, false)),
+       ' ') AS description
+FROM retail_lines"""
+
+EXCLUDE_STOP_DESCRIPTIONS_SQL = f"""
+SELECT * FROM retail_lines WHERE Description IS NULL OR NOT list_contains({_STOPS}, Description)"""
+
+SPLIT_ITEMS_SQL = f"""
+WITH c AS ({INVOICE_CONCAT_SQL})
+SELECT InvoiceNo, string_split(codes, ',') AS items, CAST(len(string_split(codes, ',')) AS INTEGER) AS n_items
+FROM c"""
+
+ROW_ORDINALS_SQL = "SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS ordinal FROM retail_lines"
+
+ITEM_INDEX_SQL = f"""
+WITH c AS (SELECT {_code('StockCode')} AS code, count(*) AS n_lines FROM retail_lines GROUP BY 1)
+SELECT code, CAST(row_number() OVER (ORDER BY code) - 1 AS INTEGER) AS StockID, n_lines
+FROM c WHERE code <> ''"""
+
+DESCRIPTION_VARIANTS_SQL = f"""
+WITH d AS (SELECT {_code('StockCode')} AS code, {_collapse('Description')} AS d FROM retail_lines),
+g AS (SELECT code, list_sort(list(DISTINCT d)) AS descriptions, count(*) AS n_lines FROM d WHERE d <> '' GROUP BY code)
+SELECT code, descriptions, CAST(len(descriptions) AS INTEGER) AS n_descriptions, n_lines
+FROM g WHERE len(descriptions) >= 2"""
+
+CUSTOMER_ITEM_RATINGS_SQL = f"""
+WITH ids AS (SELECT code, StockID FROM ({ITEM_INDEX_SQL})),
+r AS (SELECT {_int('CustomerID')} AS c, {_code('StockCode')} AS code, {_int('Quantity')} AS q FROM ({_KEPT}))
+SELECT r.c AS CustomerID, ids.StockID, CAST(sum(q) AS DOUBLE) AS rating
+FROM r JOIN ids USING (code) WHERE r.c IS NOT NULL
+GROUP BY r.c, ids.StockID HAVING sum(q) > 0"""
+
+INVOICE_SUMMARY_SQL = f"""
+WITH l AS (SELECT invoice, {_code('StockCode')} AS code, {_int('Quantity')} AS q, {_num('UnitPrice')} AS p,
+                  {_ts('InvoiceDate')} AS ts FROM ({_KEPT}))
+SELECT invoice AS InvoiceNo, count(*) AS n_lines, count(DISTINCT CASE WHEN code <> '' THEN code END) AS n_codes,
+       CAST(coalesce(sum(q), 0) AS BIGINT) AS net_quantity, coalesce(sum(q * p), 0.0) AS value,
+       starts_with(invoice, 'C') AS cancelled, min(ts) AS first_ts
+FROM l GROUP BY invoice"""
+
+PRODUCT_CODE_MATCH_SQL = f"""
+WITH c AS (SELECT {_code('StockCode')} AS code, count(*) AS n_lines FROM retail_lines GROUP BY 1),
+p AS (SELECT {_code('StockCode')} AS code, min(StockID) AS StockID FROM products GROUP BY 1)
+SELECT c.code, CAST(p.StockID AS INTEGER) AS StockID, c.n_lines FROM c LEFT JOIN p USING (code) WHERE c.code <> ''"""
+
+DUPLICATE_LINES_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       count(*) AS n_copies, min(line_no) AS first_line_no, count(*) - 1 AS extra
+FROM retail_lines GROUP BY ALL HAVING count(*) >= 2"""
+
+LATE_LINES_SQL = f"""
+WITH t AS (SELECT line_no, {_trim('InvoiceNo')} AS InvoiceNo, {_ts('InvoiceDate')} AS event_time FROM retail_lines),
+p AS (SELECT *, max(event_time) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM t WHERE event_time IS NOT NULL)
+SELECT line_no, InvoiceNo, event_time, prior_max,
+       (epoch_us(prior_max) - epoch_us(event_time)) / 3.6e9 AS lag_hours
+FROM p WHERE event_time < prior_max - INTERVAL 1 DAY"""
+
+FREQUENT_CODES_SQL = f"""
+SELECT {_code('StockCode')} AS code, count(*) AS n_lines FROM retail_lines GROUP BY 1
+ORDER BY n_lines DESC, code LIMIT 20"""
