@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.text import clean_description
 from cartwheel.operators import baskets as B
 from cartwheel.operators import patterns as P
+from cartwheel.plans import retail as _R
 from cartwheel.sources.tables import retail_lines
 
 # Thresholds of the original invoice and customer analyses.
@@ -150,3 +151,89 @@ def code_pair_counts_job(spark, root):
 
 def approx_itemsets_job(spark, root):
     return approx_itemsets(B.invoice_baskets(_lines(spark, root)), CODE_SUPPORT, 0.01)
+
+
+# Reference SQL (DuckDB dialect) for the exact mining jobs. Itemsets of every
+# size come from a recursive query that extends each basket's frequent sets by
+# a larger item and keeps an extension when enough baskets share it.
+
+def _itemsets_sql(baskets_sql: str, min_support: float, with_support: bool) -> str:
+    support = ", freq / n AS support" if with_support else ""
+    return f"""
+WITH RECURSIVE b AS ({baskets_sql}),
+bi AS (SELECT DISTINCT k, unnest(items) AS item FROM b),
+nb AS (SELECT CAST(count(*) AS DOUBLE) AS n, ceil({min_support} * count(*)) AS m FROM b),
+s(k, items, last) AS (
+  SELECT k, [item], item FROM bi QUALIFY count(*) OVER (PARTITION BY item) >= (SELECT m FROM nb)
+  UNION ALL
+  SELECT s.k, list_append(s.items, bi.item), bi.item FROM s JOIN bi ON bi.k = s.k AND bi.item > s.last
+  QUALIFY count(*) OVER (PARTITION BY list_append(s.items, bi.item)) >= (SELECT m FROM nb)
+),
+f AS (SELECT items, count(*) AS freq FROM s GROUP BY items)
+SELECT items, freq{support} FROM f, nb"""
+
+
+def _rules_sql(itemsets_sql: str, n_sql: str) -> str:
+    return f"""
+WITH f AS ({itemsets_sql}), nb AS ({n_sql}),
+r AS (SELECT list_filter(f.items, lambda x: x <> y) AS antecedent, [y] AS consequent, f.freq AS freq_ac
+      FROM f, unnest(f.items) AS u(y) WHERE len(f.items) >= 2)
+SELECT r.antecedent, r.consequent, r.freq_ac / a.freq AS confidence,
+       (r.freq_ac / a.freq) / (c.freq / nb.n) AS lift, r.freq_ac / nb.n AS support
+FROM r JOIN f a ON a.items = r.antecedent JOIN f c ON c.items = r.consequent, nb"""
+
+
+_CODE_BASKETS = (f"SELECT invoice AS k, coalesce(list(DISTINCT {_R._code('StockCode')}) "
+                 f"FILTER (WHERE {_R._code('StockCode')} <> ''), []) AS items FROM ({_R._KEPT}) GROUP BY invoice")
+_DESCRIPTION_BASKETS = (f"SELECT invoice AS k, coalesce(list(DISTINCT Description) FILTER (WHERE Description <> ''), "
+                        f"[]) AS items FROM ({_R._KEPT}) GROUP BY invoice")
+_CUSTOMER_BASKETS = _R.CUSTOMER_BASKETS_SQL.replace("SELECT CustomerID, coalesce", "SELECT CustomerID AS k, coalesce")
+_N_INVOICES = f"SELECT CAST(count(DISTINCT invoice) AS DOUBLE) AS n FROM ({_R._KEPT})"
+
+FREQUENT_ITEMSETS_SQL = _itemsets_sql(_CODE_BASKETS, CODE_SUPPORT, False)
+DESCRIPTION_ITEMSETS_SQL = _itemsets_sql(_DESCRIPTION_BASKETS, DESCRIPTION_SUPPORT, True)
+CUSTOMER_ITEMSETS_SQL = _itemsets_sql(_CUSTOMER_BASKETS, CUSTOMER_SUPPORT, True)
+CONFIDENCE_RULES_SQL = (f"SELECT * FROM ({_rules_sql(FREQUENT_ITEMSETS_SQL, _N_INVOICES)}) "
+                        f"WHERE confidence >= {CODE_CONFIDENCE}")
+
+INVOICE_CROSS_SELL_SQL = f"""
+WITH b AS ({_CODE_BASKETS}), r AS ({CONFIDENCE_RULES_SQL}),
+m AS (SELECT b.k, list(DISTINCT r.consequent[1]) AS s FROM b, r
+      WHERE list_has_all(b.items, r.antecedent) AND NOT list_contains(b.items, r.consequent[1]) GROUP BY b.k)
+SELECT b.k AS InvoiceNo, list_sort(b.items) AS items, coalesce(list_sort(m.s), []) AS suggestions
+FROM b LEFT JOIN m USING (k)"""
+
+CODE_PAIR_COUNTS_SQL = f"""
+WITH b AS ({_CODE_BASKETS}), bi AS (SELECT DISTINCT k, unnest(items) AS item FROM b),
+nb AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM b)
+SELECT x.item AS code_a, y.item AS code_b, count(*) AS n_baskets, count(*) / max(nb.n) AS share
+FROM bi x JOIN bi y ON x.k = y.k AND x.item < y.item, nb
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+_N_CUSTOMERS = f"SELECT CAST(count(*) AS DOUBLE) AS n FROM ({_R.CUSTOMER_BASKETS_SQL})"
+
+LIFT_RULES_SQL = f"""
+WITH f AS ({CUSTOMER_ITEMSETS_SQL}), nb AS ({_N_CUSTOMERS}),
+sp AS (SELECT f.items, f.freq AS freq_ac, m FROM f, range(1, CAST(pow(2, len(f.items)) AS BIGINT) - 1) AS t(m)
+       WHERE len(f.items) >= 2),
+r AS (SELECT list_filter(items, lambda x, i: (m >> (i - 1)) & 1 = 1) AS antecedent,
+             list_filter(items, lambda x, i: (m >> (i - 1)) & 1 = 0) AS consequent, freq_ac FROM sp),
+j AS (SELECT r.*, a.freq AS freq_a, c.freq AS freq_c FROM r JOIN f a ON a.items = r.antecedent
+      JOIN f c ON c.items = r.consequent)
+SELECT antecedent, consequent, freq_a / nb.n AS antecedent_support, freq_c / nb.n AS consequent_support,
+       freq_ac / nb.n AS support, CAST(freq_ac AS DOUBLE) / freq_a AS confidence,
+       (CAST(freq_ac AS DOUBLE) * nb.n) / (CAST(freq_a AS DOUBLE) * freq_c) AS lift,
+       freq_ac / nb.n - (freq_a / nb.n) * (freq_c / nb.n) AS leverage,
+       CASE WHEN freq_ac = freq_a THEN 'Infinity'::DOUBLE
+            ELSE (1 - freq_c / nb.n) / (1 - CAST(freq_ac AS DOUBLE) / freq_a) END AS conviction
+FROM j, nb WHERE CAST(freq_ac AS HUGEINT) * CAST(nb.n AS HUGEINT) >= CAST(freq_a AS HUGEINT) * freq_c"""
+
+DESCRIPTION_CROSS_SELL_SQL = f"""
+WITH b AS ({_DESCRIPTION_BASKETS}),
+r AS (SELECT * FROM ({_rules_sql(DESCRIPTION_ITEMSETS_SQL, _N_INVOICES)}) WHERE confidence >= {DESCRIPTION_CONFIDENCE}),
+m AS (SELECT b.k, list(DISTINCT r.consequent[1]) AS s FROM b, r
+      WHERE list_has_all(b.items, r.antecedent) AND NOT list_contains(b.items, r.consequent[1]) GROUP BY b.k)
+SELECT b.k AS InvoiceNo, list_sort(b.items) AS items, coalesce(list_sort(m.s), []) AS suggestions
+FROM b LEFT JOIN m USING (k)"""
+
+CUSTOMER_AFFINITY_SQL = f"SELECT * FROM ({LIFT_RULES_SQL}) ORDER BY lift DESC, antecedent, consequent LIMIT {TOP_RULES}"
