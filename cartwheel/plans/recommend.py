@@ -200,3 +200,43 @@ def quality_report(feed: DataFrame, catalogue: DataFrame) -> DataFrame:
 def quality_report_job(spark, root):
     from cartwheel.sources.tables import products
     return quality_report(item_ratings(spark, root), products(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the exact rating-feed jobs.
+
+_CURRENT = """
+WITH e AS (SELECT DISTINCT * FROM item_ratings),
+c AS (SELECT *, row_number() OVER (PARTITION BY CustomerID, StockID ORDER BY rated_at DESC, rating_id DESC) AS rn,
+             count(*) OVER (PARTITION BY CustomerID, StockID) AS n_events FROM e)
+SELECT CustomerID, StockID, rating, rated_at, rating_id, n_events FROM c WHERE rn = 1"""
+
+_SIDE = ("CASE WHEN CAST('0x' || substr(md5('24:' || CAST(CustomerID AS VARCHAR) || ':' || CAST(StockID AS VARCHAR)),"
+         " 1, 8) AS BIGINT) >= 0.8 * 4294967296 THEN 'test' ELSE 'train' END")
+
+LATEST_UPSERT_SQL = _CURRENT
+
+RATINGS_SPLIT_SQL = f"""
+SELECT CustomerID, StockID, rating, {_SIDE} AS side FROM ({_CURRENT}) WHERE rating IS NOT NULL"""
+
+BASELINE_RMSE_SQL = f"""
+WITH s AS ({RATINGS_SPLIT_SQL}),
+mu AS (SELECT avg(rating) AS mu FROM s WHERE side = 'train'),
+im AS (SELECT StockID, avg(rating) AS item_mu FROM s WHERE side = 'train' GROUP BY StockID),
+t AS (SELECT s.rating, mu.mu, coalesce(im.item_mu, mu.mu) AS item_mu
+      FROM s LEFT JOIN im USING (StockID), mu WHERE s.side = 'test')
+SELECT 'global_mean' AS predictor, count(*) AS n_test, sqrt(avg((mu - rating) ^ 2)) AS rmse FROM t
+UNION ALL
+SELECT 'item_mean', count(*), sqrt(avg((item_mu - rating) ^ 2)) FROM t"""
+
+QUALITY_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM item_ratings),
+l AS (SELECT *, max(rated_at) OVER (ORDER BY rating_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM e)
+SELECT (SELECT count(*) FROM item_ratings) AS n_rows,
+       (SELECT count(*) FROM item_ratings) - count(*) AS n_redelivered,
+       count(*) AS n_events,
+       count_if(rating IS NULL) AS n_null_rating,
+       count_if(rating < 1 OR rating > 5 OR rating * 2 <> floor(rating * 2)) AS n_out_of_range,
+       (SELECT count(*) FROM (SELECT 1 FROM e GROUP BY CustomerID, StockID HAVING count(*) >= 2)) AS n_rerated_pairs,
+       count_if(rated_at < prior) AS n_late,
+       count_if(StockID NOT IN (SELECT StockID FROM products)) AS n_unknown_product
+FROM l"""
