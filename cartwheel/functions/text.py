@@ -18,7 +18,12 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 _WS_RUN = WHITE_SPACE_CLASS + "+"
-_EDGE_WS = "^" + WHITE_SPACE_CLASS + "+|" + WHITE_SPACE_CLASS + "+$"
+# The same characters as a plain set, for btrim (no regular expression).
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.
@@ -44,12 +49,12 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_ws(c: Column | str) -> Column:
     """Trim Unicode white space and reduce every inner run to one space."""
-    return trim_ws(F.regexp_replace(_col(c), _WS_RUN, " "))
+    return F.btrim(F.regexp_replace(_col(c), _WS_RUN, " "), F.lit(" "))
 
 
 def norm_code(c: Column | str) -> Column:
@@ -102,15 +107,10 @@ def clean_description(c: Column | str, stop_words=STOP_WORDS, number_bound: int
     Order and repeats of the remaining tokens are kept, so this is a filter on
     the token array rather than a set difference.
     """
-    stops = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-
-    def keep(tok: Column) -> Column:
-        is_number = tok.rlike(r"^(0|[1-9][0-9]*)$") & F.coalesce(
-            tok.try_cast("long") < F.lit(number_bound), F.lit(False)
-        )
-        return ~F.array_contains(stops, tok) & ~is_number
-
-    return F.array_join(F.filter(split_ws(c), keep), " ")
+    # Stop words and the number tokens "0" .. str(bound - 1) form one literal
+    # set, which Spark evaluates as a hash-set lookup per token.
+    dropped = list(stop_words) + [str(i) for i in range(number_bound)]
+    return F.array_join(F.filter(split_ws(c), lambda tok: ~tok.isin(*dropped)), " ")
 
 
 def hash_bucket(text: Column) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ def fit(baskets: DataFrame, min_support: float, min_confidence: float = 0.0,
     Returns the model and N, the number of baskets (empty baskets included).
     """
     data = baskets.select(items).where(F.col(items).isNotNull())
+    if not data.is_cached:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     n = data.count()
     k = min_count(min_support, n) if n else 1
     support = (k - 0.5) / n if n else 1.0
@@ -47,19 +50,36 @@ def fit(baskets: DataFrame, min_support: float, min_confidence: float = 0.0,
 
 
 def itemsets(model: FPGrowthModel, n: int | None = None) -> DataFrame:
-    """Frequent sets with items sorted ascending, their count and, given N, support."""
+    """Frequent sets with items sorted ascending, their count and, given N, support.
+
+    The model's itemset frame is lazy and re-runs the mining on every use, so
+    the result is persisted once here.
+    """
     out = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
     if n is not None:
         out = out.withColumn("support", F.col("freq") / F.lit(float(n)))
-    return out
+    return out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def single_consequent_rules(model: FPGrowthModel) -> DataFrame:
-    """Rules X - {y} -> y at or above the model's confidence, with lift and support."""
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"), "consequent",
-        "confidence", "lift", "support",
-    )
+def single_consequent_rules(sets: DataFrame, n: int, min_confidence: float) -> DataFrame:
+    """Rules X - {y} -> y for frequent X of 2+ items with confidence >= ``min_confidence``.
+
+    ``sets`` holds every frequent set (items sorted, freq); each rule's
+    antecedent and consequent are frequent too, so two equi-joins on the
+    sorted arrays supply their counts.
+    """
+    split = sets.where(F.size("items") >= 2).select(
+        "items", F.col("freq").alias("freq_ac"), F.explode("items").alias("_y"))
+    split = split.select(F.array_remove("items", F.col("_y")).alias("antecedent"),
+                         F.array("_y").alias("consequent"), "freq_ac")
+    fa = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_a"))
+    fc = sets.where(F.size("items") == 1).select(F.col("items").alias("consequent"), F.col("freq").alias("freq_c"))
+    r = split.join(fa, "antecedent").join(fc, "consequent")
+    conf = F.col("freq_ac").cast("double") / F.col("freq_a")
+    nd = F.lit(float(n))
+    r = r.select("antecedent", "consequent", conf.alias("confidence"),
+                 (conf / (F.col("freq_c") / nd)).alias("lift"), (F.col("freq_ac") / nd).alias("support"))
+    return r.where(F.col("confidence") >= F.lit(float(min_confidence)))
 
 
 def suggest(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items") -> DataFrame:

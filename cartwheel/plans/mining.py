@@ -39,15 +39,16 @@ def cross_sell(baskets: DataFrame, min_support: float = INVOICE_SUPPORT,
                min_confidence: float = INVOICE_CONFIDENCE, key: str = "InvoiceNo") -> CrossSell:
     """Mine ``baskets`` once and derive itemsets, rules and per-basket suggestions."""
     baskets = baskets.persist(StorageLevel.MEMORY_AND_DISK)
-    model, n = P.fit(baskets, min_support, min_confidence)
-    rules = P.single_consequent_rules(model)
-    return CrossSell(P.suggest(baskets, rules, key), P.itemsets(model, n), rules, n)
+    model, n = P.fit(baskets, min_support)
+    sets = P.itemsets(model, n)
+    rules = P.single_consequent_rules(sets, n, min_confidence).persist(StorageLevel.MEMORY_AND_DISK)
+    return CrossSell(P.suggest(baskets, rules, key), sets, rules, n)
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, with_support: bool = False) -> DataFrame:
     model, n = P.fit(baskets, min_support)
-    out = P.itemsets(model, n if with_support else None)
-    return out
+    out = P.itemsets(model, n)
+    return out if with_support else out.drop("support")
 
 
 def description_baskets(lines: DataFrame) -> DataFrame:
