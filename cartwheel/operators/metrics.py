@@ -6,6 +6,7 @@ number of distinct scores and never routes a whole table through one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ def exact_auc_by_group(df: DataFrame, group: str, score: str, label: str) -> Dat
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) == 0).alias("_neg"),
     )
+    per_value = per_value.persist(StorageLevel.MEMORY_AND_DISK)
     scanned = prefix(per_value, score, {"_neg_below": (F.col("_neg"), "sum")}, by=[group])
     contrib = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * F.lit(0.5))
     out = scanned.groupBy(group).agg(

@@ -60,6 +60,11 @@ def prefix(df: DataFrame, order_col: str, values: dict[str, tuple[Column, str]],
     d = d.withColumn("_bucket", bucket)
     for name, (c, _) in values.items():
         d = d.withColumn(f"_v_{name}", c)
+    # Rows are shuffled once by bucket for the local running aggregates. The
+    # bucket totals come from a second, column-pruned pass that reads only the
+    # order and value columns and combines map-side down to one row per bucket.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    d = d.repartition(parts, *by, "_bucket")
 
     earlier = Window.partitionBy(*by, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = d
