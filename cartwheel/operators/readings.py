@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import trim_ws
@@ -87,8 +87,7 @@ def validate(raw: DataFrame, features=FEATURES) -> DataFrame:
     negative feature, an unknown quality variant, a label contradicting the
     reported failure type.
     """
-    df = distinct_readings(raw)
-    dup = df.groupBy("udi").agg(F.count(F.lit(1)).alias("_n"))
+    df = distinct_readings(raw).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("udi")))
     t = product_type()
     null_feature = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in features])
     negative = reduce(lambda a, b: a | b, [F.col(c) < 0 for c in features])
@@ -103,8 +102,7 @@ def validate(raw: DataFrame, features=FEATURES) -> DataFrame:
         .when(F.coalesce(mismatch, F.lit(False)), "label_mismatch")
     )
     return (
-        df.join(dup, "udi")
-        .withColumn("reason", reason)
+        df.withColumn("reason", reason)
         .withColumn("type", t)
         .withColumn("ok", F.col("reason").isNull())
     )
