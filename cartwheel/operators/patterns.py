@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 # Rules are broadcast to the suggestion step only below this many.
 MAX_BROADCAST_RULES = 200_000
+# Parallel FP-growth sends each basket to every item group it touches, so
+# more groups cost more; one group per this many baskets, capped by the
+# cluster's default parallelism.
+BASKETS_PER_FP_PARTITION = 8_000
 # Largest itemset split into all antecedent/consequent pairs (2^k - 2 splits).
 MAX_RULE_SET_SIZE = 20
 
@@ -44,8 +48,10 @@ def fit(baskets: DataFrame, min_support: float, min_confidence: float = 0.0,
     k = min_count(min_support, n) if n else 1
     support = (k - 0.5) / n if n else 1.0
     fp = FPGrowth(itemsCol=items, minSupport=min(support, 1.0), minConfidence=min_confidence)
-    if partitions:
-        fp = fp.setNumPartitions(partitions)
+    if not partitions:
+        cap = baskets.sparkSession.sparkContext.defaultParallelism
+        partitions = max(1, min(cap, math.ceil(n / BASKETS_PER_FP_PARTITION)))
+    fp = fp.setNumPartitions(partitions)
     return fp.fit(data), n
 
 
