@@ -8,6 +8,7 @@ point at storage every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,14 +17,18 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured on the session.
 
-    Raises when it is unset: a machine-local temporary folder would lose data
-    when an executor goes away.
+    On a cluster it must be set: a machine-local temporary folder would lose
+    data when an executor goes away. A single-machine (``local``) session
+    without the setting gets a fresh temporary folder, recorded on the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="cartwheel-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return str(root).rstrip("/")
 
 
