@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import documents, row_key, shuffle_partitions
-from cartwheel.llm.tokens import PartTokens, default_tokenizer, tokenizer_json
+from cartwheel.llm.tokens import default_tokenizer, part_tokens, tokenizer_json
 
 LENGTH = 4096
 END_ID = 2
@@ -32,20 +32,25 @@ QUERY_WORDS = 24
 _K1, _B = 1.2, 0.75
 
 
-def word_classes(frequency: Counter) -> np.ndarray:
+def word_classes(frequency: Collection[bytes]) -> np.ndarray:
+    """The class of each distinct word."""
     return np.fromiter(map(zlib.crc32, frequency), np.int64, len(frequency)) & (CLASSES - 1)
 
 
 def word_statistics(docs: DataFrame) -> tuple[np.ndarray, float]:
     """The inverse document frequency of each word class, and the mean number of words of a document."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        holding, words, n = np.zeros(CLASSES, np.int64), 0, 0
+        holding, words, n, found = np.zeros(CLASSES, np.int64), 0, 0, []
         for batch in batches:
             for text in batch["text"]:
-                frequency = Counter((text or "").encode().split())
-                np.add.at(holding, word_classes(frequency), 1)
-                words += frequency.total()
-                n += 1
+                all_words = (text or "").encode().split()
+                found.append(word_classes(set(all_words)))
+                words += len(all_words)
+                if len(found) == 1000:
+                    holding += np.bincount(np.concatenate(found), minlength=CLASSES)
+                    found.clear()
+            n += len(batch)
+        holding += np.bincount(np.concatenate([*found, np.empty(0, np.int64)]), minlength=CLASSES)
         yield pd.DataFrame({"docs": [n], "words": [words], "holding": [holding.astype("<i4").tobytes()]})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,7 +139,7 @@ def pack(docs: DataFrame, definition: str, length: int = LENGTH, end_id: int = E
 
     def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         idf, mean_words = statistics.value
-        parts = PartTokens(definition, with_ids=True)
+        parts = part_tokens(definition)
         names, ids, frequencies, held = [], [], [], 0
         writer = Writer(length)
         for batch in batches:

@@ -32,7 +32,7 @@ LENGTH = 400
 ANCHOR = 160
 # Segments of one anchor that a shard holds, and bytes that are sorted at once.
 SHARD_SEGMENTS = 4_000
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 1_000_000
 _SLICE = 1 << 19
 _SPANS = "array<struct<start:int,end:int>>"
 

@@ -7,9 +7,12 @@ tokenized once, and a document's tokens follow from how often its parts occur.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,9 +23,9 @@ from tokenizers import Tokenizer
 from cartwheel.llm.common import documents
 
 MAX_TOKENS = 2048
-# Distinct parts that a task remembers; beyond it, it starts anew, which costs time but changes nothing.
-REMEMBERED = 400_000
-_BATCH = 20_000
+# Distinct parts that a worker remembers; beyond it, it starts anew, which costs time but changes nothing.
+REMEMBERED = 800_000
+_BATCH = 2_000
 
 
 def tokenizer_json(path: str) -> str:
@@ -43,30 +46,79 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+# Letters and the marks after them are tokenized apart.
+_MARKS = r"([!-&(-/:-@\[-`{-~]*)"
+_ASCII = re.compile(b"([A-Za-z]+)" + _MARKS.encode()).fullmatch
+_LETTERS = re.compile(r"([^\W\d_]+)" + _MARKS).fullmatch
+
+
+def _word_and_marks(part: bytes) -> tuple[bytes, bytes] | None:
+    """A run of letters, ASCII in lower case, and the marks after it; None for any other part."""
+    if m := _ASCII(part):
+        return m[1].lower(), m[2]
+    m = _LETTERS(part.decode())
+    if m and m[1].isalpha() and m[1].lower().isalpha():
+        return m[1].encode().lower(), m[2].encode()
+    return None
+
+
 class PartTokens:
-    """Tokens of the parts between white space: a count of each, or its ids as bytes."""
+    """Ids of the parts between white space, as bytes of four to an id."""
 
-    def __init__(self, definition: str, with_ids: bool):
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.with_ids = with_ids
-        self.known: dict[bytes, int | bytes] = {}
-
-    def learn(self, parts: set[bytes]) -> dict[bytes, int | bytes]:
-        """What is known of ``parts`` and of earlier ones."""
-        new = list(parts - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(parts)
+        self.known: dict[bytes, bytes] = {}
+        self.pieces: dict[bytes, bytes] = {}
+        self.splits = self._ids("Ab.,") == self._ids("ab") + self._ids(".,")
+        # Ids that end a run of letters, where the tokenizer marks them.
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.last = np.array([bool(suffix) and (self.tokenizer.id_to_token(i) or "").endswith(suffix)
+                              for i in range(self.tokenizer.get_vocab_size())])
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn_letters(self, new: list[bytes]) -> None:
+        """Runs of letters, many in one call: each ends with the first id that ends a run."""
         for i in range(0, len(new), _BATCH):
             some = new[i:i + _BATCH]
-            found = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
-            if self.with_ids:
-                self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, found))
+            ids = np.array(self._ids(b" ".join(some).decode()), "<u4")
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            self.pieces.update(zip(some, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+
+    def learn(self, parts: Iterable[bytes]) -> dict[bytes, bytes]:
+        """What is known of ``parts`` and of earlier ones."""
+        known, pieces = self.known, self.pieces
+        new = [p for p in parts if p not in known]
+        if len(known) + len(new) > REMEMBERED:
+            known, pieces = self.known, self.pieces = {}, {}
+            new = list(parts)
+        split, letters = [], set()
+        for p in new:
+            found = _word_and_marks(p) if self.splits else None
+            if found:
+                if found[0] not in pieces:
+                    letters.add(found[0])
+                split.append((p, *found))
             else:
-                self.known.update((p, len(e)) for p, e in zip(some, found))
-        return self.known
+                known[p] = np.array(self._ids(p.decode()), "<u4").tobytes()
+        if self.last.any():
+            self._learn_letters(list(letters))
+        for x in {x for _, word, marks in split for x in (word, marks)} - {b""}:
+            if x not in pieces:
+                pieces[x] = np.array(self._ids(x.decode()), "<u4").tobytes()
+        known.update([(p, pieces[word] + pieces[marks] if marks else pieces[word]) for p, word, marks in split])
+        return known
+
+
+@lru_cache(maxsize=1)
+def part_tokens(definition: str) -> PartTokens:
+    """The parts known to this worker, which later tasks go on using."""
+    return PartTokens(definition)
 
 
 def token_counts(docs: DataFrame, definition: str) -> DataFrame:
@@ -78,7 +130,7 @@ def token_counts(docs: DataFrame, definition: str) -> DataFrame:
     """
     @F.pandas_udf("n_bytes long, n_tokens long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        parts = PartTokens(definition, with_ids=False)
+        parts = part_tokens(definition)
         for batch in batches:
             sizes, totals = [], []
             for text in batch:
@@ -86,7 +138,7 @@ def token_counts(docs: DataFrame, definition: str) -> DataFrame:
                 frequency = Counter(raw.split())
                 each = parts.learn(frequency.keys())
                 sizes.append(len(raw))
-                totals.append(sum(n * each[p] for p, n in frequency.items()))
+                totals.append(sum(n * len(each[p]) for p, n in frequency.items()) // 4)
             yield pd.DataFrame({"n_bytes": sizes, "n_tokens": totals})
 
     return docs.select("doc_id", count("text").alias("c")).select("doc_id", "c.*")
