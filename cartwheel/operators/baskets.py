@@ -77,20 +77,18 @@ def customer_baskets(lines: DataFrame) -> DataFrame:
     return net_baskets(item_totals(lines))
 
 
-def pivot_totals(totals: DataFrame, key: str = "CustomerID", item: str = "Description",
-                 max_columns: int = 10_000) -> DataFrame:
-    """Totals as one row per key and one column per item, missing as 0.
+def pivot_totals(totals: DataFrame, columns: list[str], key: str = "CustomerID", item: str = "Description",
+                 rest: str = "(other)") -> DataFrame:
+    """Totals as one row per key and one column per name in ``columns``, missing as 0.
 
-    The item values become the schema, so they are gathered on the driver;
-    their number is checked first.
+    Items match a name when they are equal but for case and white space. Items that
+    match none are summed in ``rest``, so a row's columns add up to the key's total.
     """
-    values = totals.select(item).distinct()
-    n = values.count()
-    if n > max_columns:
-        raise ValueError(f"{n} distinct {item} values exceed the pivot limit of {max_columns}")
-    names = sorted(r[0] for r in values.collect())
-    wide = totals.groupBy(key).pivot(item, names).agg(F.first("total"))
-    return wide.na.fill(0.0)
+    names = sorted({" ".join(c.upper().split()) for c in columns} - {"", key.upper()})
+    name = F.upper(collapse_ws(item))
+    known = F.when(name.isin(*names), name).otherwise(F.lit(rest))
+    return (totals.select(key, "total", known.alias("_column")).groupBy(key).pivot("_column", [*names, rest])
+            .agg(F.sum("total")).na.fill(0.0))
 
 
 def customer_ids(lines: DataFrame) -> DataFrame:

@@ -18,14 +18,9 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rules are broadcast to the suggestion step only below this many.
-MAX_BROADCAST_RULES = 200_000
 # Parallel FP-growth sends each basket to every item group it touches, so
-# more groups cost more; one group per this many baskets, capped by the
-# cluster's default parallelism.
+# more groups cost more; one group per this many baskets.
 BASKETS_PER_FP_PARTITION = 8_000
-# Largest itemset split into all antecedent/consequent pairs (2^k - 2 splits).
-MAX_RULE_SET_SIZE = 20
 
 
 def min_count(min_support: float, n: int) -> int:
@@ -41,16 +36,13 @@ def fit(baskets: DataFrame, min_support: float, min_confidence: float = 0.0,
 
     Returns the model and N, the number of baskets (empty baskets included).
     """
-    data = baskets.select(items).where(F.col(items).isNotNull())
-    if not data.is_cached:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = baskets.select(items).where(F.col(items).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     n = data.count()
     k = min_count(min_support, n) if n else 1
     support = (k - 0.5) / n if n else 1.0
     fp = FPGrowth(itemsCol=items, minSupport=min(support, 1.0), minConfidence=min_confidence)
     if not partitions:
-        cap = baskets.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(cap, math.ceil(n / BASKETS_PER_FP_PARTITION)))
+        partitions = max(1, math.ceil(n / BASKETS_PER_FP_PARTITION))
     fp = fp.setNumPartitions(partitions)
     return fp.fit(data), n
 
@@ -92,13 +84,10 @@ def suggest(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items"
     """Per basket, consequents of rules whose antecedent it holds, minus its items.
 
     Antecedents are matched by joining exploded basket items to exploded
-    antecedent items and keeping complete matches; the rule side is broadcast
-    only when its row count is under ``MAX_BROADCAST_RULES``.
+    antecedent items and keeping complete matches.
     """
     ants = rules.select("antecedent").distinct().withColumn("_a_size", F.size("antecedent"))
     ant_items = ants.select("antecedent", "_a_size", F.explode("antecedent").alias("_item"))
-    if rules.count() <= MAX_BROADCAST_RULES:
-        ant_items = F.broadcast(ant_items)
     held = baskets.select(key, F.explode(items).alias("_item"))
     matched = (
         held.join(ant_items, "_item")
@@ -123,23 +112,17 @@ def all_rules(sets: DataFrame, n: int, min_lift: float = 1.0) -> DataFrame:
     tested exactly in integers as freq(A+C) * N >= min_lift * freq(A) * freq(C).
     """
     big = sets.where(F.size("items") >= 2)
-    largest = big.agg(F.max(F.size("items"))).first()[0]
-    if largest is not None and largest > MAX_RULE_SET_SIZE:
-        raise ValueError(f"an itemset of {largest} items has too many splits; raise min_support")
-    k = F.size("items")
-    splits = big.select(
-        "items", F.col("freq").alias("freq_ac"),
-        F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), k).cast("int") - 2)).alias("_mask"),
-    )
-
-    def in_antecedent(x, i):
-        return F.col("_mask").bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0
-
-    splits = splits.select(
-        F.filter("items", lambda x, i: in_antecedent(x, i)).alias("antecedent"),
-        F.filter("items", lambda x, i: ~in_antecedent(x, i)).alias("consequent"),
-        "freq_ac",
-    )
+    largest = big.agg(F.max(F.size("items"))).first()[0] or 0
+    none = F.array().cast(sets.schema["items"].dataType)
+    splits = big.select("items", F.col("freq").alias("freq_ac"), none.alias("antecedent"), none.alias("consequent"))
+    for i in range(largest):  # the next item goes to either side, on rows of their own
+        item = F.slice("items", i + 1, 1)
+        sides = F.array(F.struct(F.concat("antecedent", item).alias("a"), F.col("consequent").alias("c")),
+                        F.struct(F.col("antecedent").alias("a"), F.concat("consequent", item).alias("c")))
+        split = F.when(F.size("items") > i, sides).otherwise(F.slice(sides, 1, 1))
+        splits = splits.select("items", "freq_ac", F.explode(split).alias("s")).select(
+            "items", "freq_ac", F.col("s.a").alias("antecedent"), F.col("s.c").alias("consequent"))
+    splits = splits.where((F.size("antecedent") > 0) & (F.size("consequent") > 0)).drop("items")
     fa = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_a"))
     fc = sets.select(F.col("items").alias("consequent"), F.col("freq").alias("freq_c"))
     r = splits.join(fa, "antecedent").join(fc, "consequent")
@@ -168,17 +151,13 @@ def all_rules(sets: DataFrame, n: int, min_lift: float = 1.0) -> DataFrame:
 def pair_counts(baskets: DataFrame, n: int, min_count: int = 2, items: str = "items") -> DataFrame:
     """Baskets holding each unordered pair of distinct items a < b.
 
-    Each basket row generates its own pairs in place (no join, no shuffle of
-    a basket), and the pair counts are combined map-side before the shuffle.
-    The work is the sum over baskets of k*(k-1)/2 for k distinct items, which
-    is bounded by the catalogue, not by the number of lines.
+    Each basket gives a row for every first code, and that row one for every
+    later code, so no row ever holds all pairs; counts are combined map-side
+    before the shuffle.
     """
-    trimmed = baskets.select(items)
-    k = F.size(items)
-    pairs = trimmed.select(F.explode(F.flatten(F.transform(
-        items, lambda x, i: F.transform(F.slice(items, i + 2, F.greatest(k - i - 1, F.lit(0))),
-                                        lambda y: F.struct(x.alias("code_a"), y.alias("code_b")))
-    ))).alias("p")).select("p.code_a", "p.code_b")
+    firsts = baskets.select(F.col(items).alias("_items"), F.posexplode(items).alias("_i", "code_a"))
+    later = F.slice("_items", F.col("_i") + 2, F.size("_items"))
+    pairs = firsts.select("code_a", F.explode(later).alias("code_b"))
     return (
         pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("n_baskets"))
         .where(F.col("n_baskets") >= min_count)

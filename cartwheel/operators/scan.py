@@ -1,22 +1,31 @@
 """Distributed prefix aggregates ("scans") over an ordered column.
 
 A window ordered over a whole table runs in a single task. Instead the order
-column is cut into value ranges (buckets): each bucket computes its local
-running aggregate in parallel, the per-bucket totals (a table of at most
-``buckets`` rows per group) are scanned on their own, and the bucket offsets
-are joined back. This needs one shuffle by bucket and a small broadcast.
+column is cut at its quantiles into ranges (buckets) of alike numbers of rows,
+wherever its values lie: each bucket computes its local running aggregate in
+parallel, the bucket totals are combined before any shuffle and scanned on their
+own, and the resulting offsets are joined back.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 512
-# Largest number of (group, bucket) offsets that may be broadcast.
-MAX_BROADCAST_OFFSETS = 2_000_000
+# Buckets for each shuffle partition, which evens out their sizes.
+BUCKETS_PER_PARTITION = 4
+
+
+def with_quantile_bucket(df: DataFrame, order_col: str, buckets: int, name: str = "_bucket") -> DataFrame:
+    """``df`` with the number of the range of ``order_col`` that each row falls in, ascending."""
+    d = df.withColumn("_order", F.col(order_col).cast("double"))
+    cuts = sorted(set(d.approxQuantile("_order", [i / buckets for i in range(1, buckets)], 0.25 / buckets)))
+    if not cuts:
+        return d.withColumn(name, F.lit(0)).drop("_order")
+    splits = [float("-inf"), *cuts, float("inf")]
+    d = Bucketizer(splits=splits, inputCol="_order", outputCol=name, handleInvalid="keep").transform(d)
+    return d.withColumn(name, F.col(name).cast("int")).drop("_order")
 
 
 def _combine(kind: str, a: Column, b: Column) -> Column:
@@ -32,7 +41,7 @@ def _agg(kind: str, c: Column) -> Column:
 
 
 def prefix(df: DataFrame, order_col: str, values: dict[str, tuple[Column, str]],
-           by: tuple[str, ...] | list[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+           by: tuple[str, ...] | list[str] = (), buckets: int | None = None) -> DataFrame:
     """Add, per name, the sum or max of a column over rows earlier in ``order_col``.
 
     "Earlier" is strict: rows with a smaller ``order_col`` in the same ``by``
@@ -41,33 +50,13 @@ def prefix(df: DataFrame, order_col: str, values: dict[str, tuple[Column, str]],
     rows are 0; maxima over no rows are NULL.
     """
     by = list(by)
-    o = F.col(order_col)
-    bounds = df.groupBy(*by).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-    if by:
-        n_groups = bounds.count()
-        if n_groups * buckets > MAX_BROADCAST_OFFSETS:
-            raise ValueError("too many groups for a bucketed scan; partition the input first")
-        d = df.join(F.broadcast(bounds), by)
-        lo, hi = F.col("_lo"), F.col("_hi")
-    else:
-        r = bounds.first()
-        d = df
-        lo, hi = F.lit(r["_lo"]), F.lit(r["_hi"])
-    width = (hi - lo).cast("double")
-    bucket = F.when(width <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((o - lo).cast("double") / width * buckets), F.lit(buckets - 1))
-    ).cast("int")
-    d = d.withColumn("_bucket", bucket)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    d = with_quantile_bucket(df, order_col, buckets or BUCKETS_PER_PARTITION * parts)
     for name, (c, _) in values.items():
         d = d.withColumn(f"_v_{name}", c)
-    # Rows are shuffled once by bucket for the local running aggregates. The
-    # bucket totals come from a second, column-pruned pass that reads only the
-    # order and value columns and combines map-side down to one row per bucket.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    d = d.repartition(parts, *by, "_bucket")
 
     earlier = Window.partitionBy(*by, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = d
+    local = d.repartition(parts, *by, "_bucket")
     for name, (_, kind) in values.items():
         local = local.withColumn(f"_l_{name}", _agg(kind, F.col(f"_v_{name}")).over(earlier))
 
@@ -79,23 +68,19 @@ def prefix(df: DataFrame, order_col: str, values: dict[str, tuple[Column, str]],
         *by, "_bucket",
         *[_agg(kind, F.col(f"_t_{name}")).over(before).alias(f"_o_{name}") for name, (_, kind) in values.items()],
     )
-    out = local.join(F.broadcast(offsets), [*by, "_bucket"], "left")
+    out = local.join(offsets, [*by, "_bucket"], "left")
     for name, (_, kind) in values.items():
         out = out.withColumn(name, _combine(kind, F.col(f"_l_{name}"), F.col(f"_o_{name}")))
-    drop = ["_lo", "_hi", "_bucket"] + [f"_{p}_{n}" for n in values for p in "vlo"]
+    drop = ["_bucket"] + [f"_{p}_{n}" for n in values for p in "vlo"]
     return out.drop(*[c for c in drop if c in out.columns])
 
 
-def ordinals(df: DataFrame, order_col: str, name: str = "ordinal", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ordinals(df: DataFrame, order_col: str, name: str = "ordinal", buckets: int | None = None) -> DataFrame:
     """Consecutive 0-based ordinals in ``order_col`` order, without a global window."""
     out = prefix(df, order_col, {name: (F.lit(1).cast("long"), "sum")}, buckets=buckets)
     return out.withColumn(name, F.col(name).cast("long"))
 
 
-def all_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)
-
-
 def dense_ids(df: DataFrame, col: str, name: str = "id") -> DataFrame:
     """0-based dense ids for the distinct values of ``col`` in ascending order.
 

@@ -194,11 +194,12 @@ def minimum_slice(raw: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 
 def feature_roc_auc(raw: DataFrame, features=R.FEATURES) -> DataFrame:
-    """Exact ROC area of each raw measurement as a failure score."""
+    """Exact ROC area of each raw measurement, under its name in the raw table, as a failure score."""
+    given = {new: old for old, new in R.READING_RENAMES.items()}
     df = R.distinct_readings(raw)
     long = df.select(
         "target",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+        F.explode(F.array(*[F.struct(F.lit(given.get(c, c)).alias("feature"), F.col(c).cast("double").alias("value"))
                             for c in features])).alias("f"),
     ).select("f.feature", "f.value", F.col("target").alias("label")).where(F.col("value").isNotNull())
     return exact_auc_by_group(long, "feature", "value", "label")
@@ -430,11 +431,11 @@ FROM machine_readings"""
 FEATURE_ROC_AUC_SQL = """
 WITH d AS (SELECT DISTINCT * FROM machine_readings),
 l AS (
-  SELECT 'air_temp' AS feature, air_temperature_k AS v, target FROM d
-  UNION ALL SELECT 'pro_temp', process_temperature_k, target FROM d
-  UNION ALL SELECT 'rot_speed', CAST(rotational_speed_rpm AS DOUBLE), target FROM d
-  UNION ALL SELECT 'Torq', torque_nm, target FROM d
-  UNION ALL SELECT 'tool_wear', CAST(tool_wear_min AS DOUBLE), target FROM d
+  SELECT 'air_temperature_k' AS feature, air_temperature_k AS v, target FROM d
+  UNION ALL SELECT 'process_temperature_k', process_temperature_k, target FROM d
+  UNION ALL SELECT 'rotational_speed_rpm', CAST(rotational_speed_rpm AS DOUBLE), target FROM d
+  UNION ALL SELECT 'torque_nm', torque_nm, target FROM d
+  UNION ALL SELECT 'tool_wear_min', CAST(tool_wear_min AS DOUBLE), target FROM d
 ),
 g AS (SELECT feature, v, count_if(target = 1) AS pos, count_if(target = 0) AS neg FROM l WHERE v IS NOT NULL GROUP BY 1, 2),
 c AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY feature ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)

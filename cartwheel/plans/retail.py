@@ -15,7 +15,7 @@ from cartwheel.functions.text import (STOP_WORDS, clean_description, collapse_ws
                                       invoice_ts, is_blank, norm_code, num_text, trim_ws)
 from cartwheel.operators import baskets as B
 from cartwheel.operators.scan import dense_ids, ordinals, prefix
-from cartwheel.sources.tables import products, retail_lines
+from cartwheel.sources.tables import products, read_table, retail_lines
 
 TEXT_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
                 "UnitPrice", "CustomerID", "Country")
@@ -220,7 +220,9 @@ def customer_item_totals_job(spark, root):
 
 
 def customer_item_pivot_job(spark, root):
-    return B.pivot_totals(B.item_totals(_lines(spark, root)))
+    """Net quantity per customer, with a column for each description of the product list."""
+    listed = read_table(spark, root, "products").select("Description").distinct().collect()  # a list of fixed size
+    return B.pivot_totals(B.item_totals(_lines(spark, root)), [r[0] for r in listed if r[0]])
 
 
 def customer_baskets_job(spark, root):

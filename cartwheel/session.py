@@ -10,16 +10,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="cartwheel-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured on the session.
 
     On a cluster it must be set: a machine-local temporary folder would lose
     data when an executor goes away. A single-machine (``local``) session
-    without the setting gets a fresh temporary folder, recorded on the session.
+    without the setting gets one temporary folder for the process.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -27,8 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        root = tempfile.mkdtemp(prefix="cartwheel-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_root()
     return str(root).rstrip("/")
 
 
