@@ -24,7 +24,7 @@ from cartwheel.llm.common import documents
 
 MAX_TOKENS = 2048
 # Distinct parts that a worker remembers; beyond it, it starts anew, which costs time but changes nothing.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 _BATCH = 2_000
 
 

@@ -25,7 +25,7 @@ TRAINING_ROWS = 20_000
 MAX_TERMS = 5_000
 _SHORTEST = 4
 _DOUBT = 6
-_REMEMBERED = 400_000
+_REMEMBERED = 150_000
 _EDGE = "".join(map(chr, range(33, 48))) + ":;<=>?[\\]^_`{|}~«»„“”‘’¿¡…"
 _OPEN, _CLOSE = tuple("\"'«„“‘"), tuple("\"'»“”’")
 _REPORTING = {"said", "says", "saying", "called", "wrote", "written", "word", "words", "term", "quote", "quoted"}
