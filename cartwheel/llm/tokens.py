@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 from cartwheel.llm.common import documents
 
 MAX_TOKENS = 2048
-# Distinct parts that a worker remembers; beyond it, it starts anew, which costs time but changes nothing.
-REMEMBERED = 250_000
+# Distinct parts that a task remembers; beyond it, it starts anew, which costs time but changes nothing.
+REMEMBERED = 200_000
 _BATCH = 2_000
 
 
@@ -78,6 +78,10 @@ class PartTokens:
         self.last = np.array([bool(suffix) and (self.tokenizer.id_to_token(i) or "").endswith(suffix)
                               for i in range(self.tokenizer.get_vocab_size())])
 
+    def forget(self) -> None:
+        """Leave an idle worker without the parts of its last task."""
+        self.known, self.pieces = {}, {}
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -117,7 +121,7 @@ class PartTokens:
 
 @lru_cache(maxsize=1)
 def part_tokens(definition: str) -> PartTokens:
-    """The parts known to this worker, which later tasks go on using."""
+    """This worker's tokenizer, which later tasks go on using."""
     return PartTokens(definition)
 
 
@@ -140,6 +144,7 @@ def token_counts(docs: DataFrame, definition: str) -> DataFrame:
                 sizes.append(len(raw))
                 totals.append(sum(n * len(each[p]) for p, n in frequency.items()) // 4)
             yield pd.DataFrame({"n_bytes": sizes, "n_tokens": totals})
+        parts.forget()
 
     return docs.select("doc_id", count("text").alias("c")).select("doc_id", "c.*")
 
