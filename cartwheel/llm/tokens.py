@@ -7,14 +7,13 @@ tokenized once, and a document's tokens follow from how often its parts occur.
 
 from __future__ import annotations
 
-import json
 import os
 import re
+import struct
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +22,8 @@ from tokenizers import Tokenizer
 from cartwheel.llm.common import documents
 
 MAX_TOKENS = 2048
-# Distinct parts that a task remembers; beyond it, it starts anew, which costs time but changes nothing.
+# Distinct parts that a task remembers; beyond it, it drops the older half, which costs time but changes nothing.
 REMEMBERED = 200_000
-_BATCH = 2_000
 
 
 def tokenizer_json(path: str) -> str:
@@ -46,79 +44,75 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-# Letters and the marks after them are tokenized apart.
-_MARKS = r"([!-&(-/:-@\[-`{-~]*)"
-_ASCII = re.compile(b"([A-Za-z]+)" + _MARKS.encode()).fullmatch
-_LETTERS = re.compile(r"([^\W\d_]+)" + _MARKS).fullmatch
-
-
-def _word_and_marks(part: bytes) -> tuple[bytes, bytes] | None:
-    """A run of letters, ASCII in lower case, and the marks after it; None for any other part."""
-    if m := _ASCII(part):
-        return m[1].lower(), m[2]
-    m = _LETTERS(part.decode())
-    if m and m[1].isalpha() and m[1].lower().isalpha():
-        return m[1].encode().lower(), m[2].encode()
-    return None
+# A run of Latin letters, and ASCII marks after it but for the apostrophe.
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+_SAMPLES = ["word", "Word", "Ärger.,", "été!", "aßÿ)", "WORDS;"]
 
 
 class PartTokens:
-    """Ids of the parts between white space, as bytes of four to an id."""
+    """Ids of the parts between white space, as bytes of four to an id.
+
+    Most parts are a word and marks. Where the tokenizer takes the two apart, the
+    word goes straight to its model, which spares the steps that only matter to other text.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.pieces: dict[bytes, bytes] = {}
-        self.splits = self._ids("Ab.,") == self._ids("ab") + self._ids(".,")
-        # Ids that end a run of letters, where the tokenizer marks them.
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        self.last = np.array([bool(suffix) and (self.tokenizer.id_to_token(i) or "").endswith(suffix)
-                              for i in range(self.tokenizer.get_vocab_size())])
+        self.model = self.tokenizer.model
+        self.forget()
+        split = self.tokenizer.pre_tokenizer
+        letters = [c for c in map(chr, range(ord("a"), 256)) if c.isalpha() and c == c.lower()]
+        # How the model spells each letter.
+        self.spelling = {ord(c): "".join(x for x, _ in split.pre_tokenize_str(c)) for c in letters} if split else {}
+        self.direct = all(self._part(x.encode()) == self._text(x) for x in _SAMPLES) if split else False
+        self.forget()
+
+    direct = True
 
     def forget(self) -> None:
         """Leave an idle worker without the parts of its last task."""
-        self.known, self.pieces = {}, {}
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn_letters(self, new: list[bytes]) -> None:
-        """Runs of letters, many in one call: each ends with the first id that ends a run."""
-        for i in range(0, len(new), _BATCH):
-            some = new[i:i + _BATCH]
-            ids = np.array(self._ids(b" ".join(some).decode()), "<u4")
-            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
-            raw = ids.tobytes()
-            self.pieces.update(zip(some, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
-
-    def learn(self, parts: Iterable[bytes]) -> dict[bytes, bytes]:
-        """What is known of ``parts`` and of earlier ones."""
-        known, pieces = self.known, self.pieces
-        new = [p for p in parts if p not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known, pieces = self.known, self.pieces = {}, {}
-            new = list(parts)
-        split, letters = [], set()
-        for p in new:
-            found = _word_and_marks(p) if self.splits else None
-            if found:
-                if found[0] not in pieces:
-                    letters.add(found[0])
-                split.append((p, *found))
-            else:
-                known[p] = np.array(self._ids(p.decode()), "<u4").tobytes()
-        if self.last.any():
-            self._learn_letters(list(letters))
-        for x in {x for _, word, marks in split for x in (word, marks)} - {b""}:
-            if x not in pieces:
-                pieces[x] = np.array(self._ids(x.decode()), "<u4").tobytes()
-        known.update([(p, pieces[word] + pieces[marks] if marks else pieces[word]) for p, word, marks in split])
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _text(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _word(self, word: str) -> bytes:
+        return _packed([t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.spelling))])
+
+    def _piece(self, text: str, tokenize: Callable[[str], bytes]) -> bytes:
+        key = text.encode()
+        ids = self.known.get(key) or self.older.get(key) or tokenize(text)
+        self.known[key] = ids
+        return ids
+
+    def _part(self, part: bytes) -> bytes:
+        text = part.decode()
+        found = _WORD(text) if self.direct else None
+        if not found:
+            return self._text(text)
+        word, marks = found.groups()
+        ids = self._piece(word.lower(), self._word)
+        return ids + self._piece(marks, self._text) if marks else ids
+
+    def learn(self, parts: Collection[bytes]) -> dict[bytes, bytes]:
+        """The ids of at least these parts. Those not met for long are forgotten."""
+        if len(self.known) + len(parts) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        for p in [p for p in parts if p not in known]:
+            ids = older.get(p)
+            known[p] = self._part(p) if ids is None else ids
         return known
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
 def part_tokens(definition: str) -> PartTokens:
     """This worker's tokenizer, which later tasks go on using."""
