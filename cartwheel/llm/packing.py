@@ -154,7 +154,7 @@ def pack(docs: DataFrame, definition: str, length: int = LENGTH, end_id: int = E
                 if held >= SHARD_TOKENS:
                     yield writer.add(names, ids, Shard(frequencies, idf, mean_words))
                     names, ids, frequencies, held = [], [], [], 0
-        parts.forget()
+        parts.end_task()
         if ids:
             yield writer.add(names, ids, Shard(frequencies, idf, mean_words))
         yield writer.close()

@@ -62,26 +62,31 @@ class PartTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.forget()
+        self.octets = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         split = self.tokenizer.pre_tokenizer
         letters = [c for c in map(chr, range(ord("a"), 256)) if c.isalpha() and c == c.lower()]
         # How the model spells each letter.
         self.spelling = {ord(c): "".join(x for x, _ in split.pre_tokenize_str(c)) for c in letters} if split else {}
         self.direct = all(self._part(x.encode()) == self._text(x) for x in _SAMPLES) if split else False
-        self.forget()
+        self.known.clear()
 
     direct = True
 
-    def forget(self) -> None:
-        """Leave an idle worker without the parts of its last task."""
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+    def end_task(self) -> None:
+        """Leave an idle worker with half of what it may remember, for its next task."""
+        self.known, self.older = {}, max(self.known, self.older, key=len)
 
     def _text(self, text: str) -> bytes:
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join([self.octets[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def _word(self, word: str) -> bytes:
-        return _packed([t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.spelling))])
+        return self._plain_word(word if word.isascii() else word.translate(self.spelling))
+
+    def _plain_word(self, word: str) -> bytes:
+        octets = self.octets
+        return b"".join([octets[t.id] for t in self.model.tokenize(word)])
 
     def _piece(self, text: str, tokenize: Callable[[str], bytes]) -> bytes:
         key = text.encode()
@@ -102,17 +107,15 @@ class PartTokens:
         """The ids of at least these parts. Those not met for long are forgotten."""
         if len(self.known) + len(parts) > REMEMBERED // 2:
             self.known, self.older = {}, self.known
-        known, older = self.known, self.older
+        known, older, direct = self.known, self.older, self.direct
         for p in [p for p in parts if p not in known]:
             ids = older.get(p)
-            known[p] = self._part(p) if ids is None else ids
+            if ids is None:
+                ids = self._plain_word(p.decode()) if direct and p.isalpha() and p.islower() else self._part(p)
+            known[p] = ids
         return known
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 @lru_cache(maxsize=1)
 def part_tokens(definition: str) -> PartTokens:
     """This worker's tokenizer, which later tasks go on using."""
@@ -138,7 +141,7 @@ def token_counts(docs: DataFrame, definition: str) -> DataFrame:
                 sizes.append(len(raw))
                 totals.append(sum(n * len(each[p]) for p, n in frequency.items()) // 4)
             yield pd.DataFrame({"n_bytes": sizes, "n_tokens": totals})
-        parts.forget()
+        parts.end_task()
 
     return docs.select("doc_id", count("text").alias("c")).select("doc_id", "c.*")
 
