@@ -17,6 +17,7 @@ from cartwheel.functions.text import clean_description
 from cartwheel.operators import baskets as B
 from cartwheel.operators import patterns as P
 from cartwheel.plans import retail as _R
+from cartwheel.session import save_tables
 from cartwheel.sources.tables import retail_lines
 
 # Thresholds of the original invoice and customer analyses.
@@ -117,17 +118,22 @@ def confidence_rules_job(spark, root):
     return cross_sell(B.invoice_baskets(_lines(spark, root)), CODE_SUPPORT, CODE_CONFIDENCE).rules
 
 
-def invoice_cross_sell_job(spark, root):
-    return cross_sell(B.invoice_baskets(_lines(spark, root)), CODE_SUPPORT, CODE_CONFIDENCE).suggestions
+def invoice_cross_sell_job(spark, root, out: str | None = None):
+    """Suggestions per invoice; the code sets and rules behind them are saved under ``out``."""
+    found = cross_sell(B.invoice_baskets(_lines(spark, root)), CODE_SUPPORT, CODE_CONFIDENCE)
+    save_tables(spark, "invoice_cross_sell", {"itemsets": found.itemsets, "rules": found.rules}, out)
+    return found.suggestions
 
 
 def description_itemsets_job(spark, root):
     return frequent_itemsets(description_baskets(_lines(spark, root)), DESCRIPTION_SUPPORT, True)
 
 
-def description_cross_sell_job(spark, root):
-    return cross_sell(description_baskets(_lines(spark, root)), DESCRIPTION_SUPPORT,
-                      DESCRIPTION_CONFIDENCE).suggestions
+def description_cross_sell_job(spark, root, out: str | None = None):
+    """Suggestions per invoice; the description sets and rules behind them are saved under ``out``."""
+    found = cross_sell(description_baskets(_lines(spark, root)), DESCRIPTION_SUPPORT, DESCRIPTION_CONFIDENCE)
+    save_tables(spark, "description_cross_sell", {"itemsets": found.itemsets, "rules": found.rules}, out)
+    return found.suggestions
 
 
 def clean_description_itemsets_job(spark, root):
@@ -142,8 +148,11 @@ def lift_rules_job(spark, root):
     return customer_affinity(_lines(spark, root)).rules
 
 
-def customer_affinity_job(spark, root):
-    return customer_affinity(_lines(spark, root)).top
+def customer_affinity_job(spark, root, out: str | None = None):
+    """The strongest rules; all customer sets and rules are saved under ``out``."""
+    found = customer_affinity(_lines(spark, root))
+    save_tables(spark, "customer_affinity", {"itemsets": found.itemsets, "rules": found.rules}, out)
+    return found.top
 
 
 def code_pair_counts_job(spark, root):

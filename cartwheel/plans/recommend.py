@@ -8,15 +8,17 @@ partitioning.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators import ratings as RT
-from cartwheel.operators.metrics import rmse
 from cartwheel.plans.retail import customer_item_ratings
-from cartwheel.session import work_path
+from cartwheel.session import save_tables, work_path
 from cartwheel.sources.tables import item_ratings, retail_lines
 
 RANK = 10
@@ -24,9 +26,8 @@ ITERATIONS = 5
 REGULARISATION = 0.01
 SEED = 24
 TOP_K = 10
-# Customers who rated more items than this are recommended for separately,
-# with a larger candidate list, so ordinary customers keep a short one.
-HEAVY_RATER = 90
+# Ratings that one block of the factorisation holds, which bounds a task's memory.
+RATINGS_PER_BLOCK = 1_000_000
 
 
 def als(rank: int = RANK, max_iter: int = ITERATIONS, reg: float = REGULARISATION, seed: int = SEED) -> ALS:
@@ -40,7 +41,7 @@ def split(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def fit(train: DataFrame) -> ALSModel:
     data = train.select("CustomerID", "StockID", F.col("rating").cast("float").alias("rating"))
-    return als().fit(data)
+    return als().setNumBlocks(max(10, math.ceil(data.count() / RATINGS_PER_BLOCK))).fit(data)
 
 
 def factors(model: ALSModel) -> DataFrame:
@@ -69,24 +70,23 @@ def baselines(train: DataFrame, test: DataFrame) -> DataFrame:
     )).alias("r")).select("r.*")
 
 
-def top_unrated(model: ALSModel, train: DataFrame, k: int = TOP_K, heavy: int = HEAVY_RATER) -> DataFrame:
+def top_unrated(model: ALSModel, train: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per trained customer, the ``k`` trained products with the highest predicted
     rating among those the customer has not rated, ties to the smaller StockID.
 
-    Candidates come from MLlib's blocked top-k. A customer with r rated items
-    needs the top k + r candidates to be sure of k unrated ones, so ordinary
-    customers (r <= ``heavy``) get k + heavy and the few heavy raters get
-    k + their maximum, computed separately.
+    A customer with r rated products is sure of k others among the best k + r.
+    Customers are ranked in classes of r, each up to four times the one before,
+    so the candidates stay in proportion to the ratings.
     """
     rated = train.select("CustomerID", "StockID")
-    per_user = rated.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("r")).persist(StorageLevel.MEMORY_AND_DISK)
-    light = per_user.where(F.col("r") <= heavy).select(F.col("CustomerID"))
-    heavy_users = per_user.where(F.col("r") > heavy)
-    parts = [model.recommendForUserSubset(light, k + heavy)]
-    max_r = heavy_users.agg(F.max("r")).first()[0]
-    if max_r is not None:
-        parts.append(model.recommendForUserSubset(heavy_users.select("CustomerID"), k + int(max_r)))
-    cands = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    size = F.ceil(F.log2(F.count("StockID")) / 2).cast("int")
+    per_user = rated.groupBy("CustomerID").agg(size.alias("size")).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = [r["size"] for r in per_user.select("size").distinct().collect()]  # at most 16 values
+    if not sizes:
+        return train.sparkSession.createDataFrame([], "CustomerID int, rank int, StockID int, prediction float")
+    cands = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(per_user.where(F.col("size") == s).select("CustomerID"), k + 4 ** s)
+        for s in sizes])
     flat = cands.select("CustomerID", F.explode("recommendations").alias("r")) \
         .select("CustomerID", F.col("r.StockID").alias("StockID"), F.col("r.rating").alias("prediction"))
     unrated = flat.join(rated, ["CustomerID", "StockID"], "left_anti")
@@ -95,11 +95,16 @@ def top_unrated(model: ALSModel, train: DataFrame, k: int = TOP_K, heavy: int =
     return ranked.select("CustomerID", F.col("rank").cast("int"), "StockID", "prediction")
 
 
-def purchase_report(lines: DataFrame) -> DataFrame:
-    """Ratings from purchases, ALS on the hashed 80%, held-out RMSE and coverage."""
+def purchase_report(lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Ratings from purchases, ALS on the hashed 80%, held-out RMSE and coverage.
+
+    The ratings and the fitted model are saved under ``out``.
+    """
     ratings = customer_item_ratings(lines).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = split(ratings)
     model = fit(train)
+    out = save_tables(lines.sparkSession, "recommender_report", {"ratings": ratings}, out)
+    model.save(f"{out}/model")
     scored = predict(model, test)
     mu = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
     err = F.col("prediction").cast("double") - F.col("rating")
@@ -107,6 +112,7 @@ def purchase_report(lines: DataFrame) -> DataFrame:
     s = scored.agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg(err * err)).alias("rmse"),
                    F.sqrt(F.avg(base * base)).alias("baseline_rmse")).first()
     c = ratings.agg(F.count(F.lit(1)).alias("n_ratings"), F.count_if(~RT.is_train()).alias("n_test")).first()
+    ratings.unpersist()
     row = [(c["n_ratings"], c["n_test"], s["n_scored"], s["rmse"], s["baseline_rmse"])]
     return lines.sparkSession.createDataFrame(
         row, "n_ratings bigint, n_test bigint, n_scored bigint, rmse double, baseline_rmse double")
@@ -148,9 +154,10 @@ def fitted(spark: SparkSession, root: str) -> tuple[ALSModel, DataFrame, DataFra
     return fit(train), train, test
 
 
-def als_fit_job(spark, root):
+def als_fit_job(spark, root, out: str | None = None):
+    """The factors of customers and products; the model is saved as ``out``."""
     model, _, _ = fitted(spark, root)
-    model.write().overwrite().save(work_path(spark, "models", "als"))
+    model.save(out or work_path(spark, "models", "als"))
     return factors(model)
 
 
@@ -164,8 +171,8 @@ def als_top_job(spark, root):
     return top_unrated(model, train)
 
 
-def recommender_report_job(spark, root):
-    return purchase_report(retail_lines(spark, root))
+def recommender_report_job(spark, root, out: str | None = None):
+    return purchase_report(retail_lines(spark, root), out)
 
 
 def quality_report(feed: DataFrame, catalogue: DataFrame) -> DataFrame:

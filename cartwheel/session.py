@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @cache
@@ -49,6 +49,17 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return "/".join(pieces)
 
 
+def save_tables(spark: SparkSession, name: str, tables: dict[str, DataFrame], out: str | None = None) -> str:
+    """Write each table as Parquet to a folder of its name under ``out``, and return ``out``.
+
+    Without ``out`` they go to a new folder under the checkpoint folder. Nothing is overwritten.
+    """
+    out = out or work_path(spark, name)
+    for table, df in tables.items():
+        df.write.parquet(f"{out}/{table}")
+    return out
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     sc = spark.sparkContext

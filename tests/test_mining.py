@@ -101,3 +101,13 @@ def test_pair_counts_equal_brute_force(spark):
 def test_suggestions_exclude_held_items(spark, sf001):
     out = MJ.invoice_cross_sell_job(spark, sf001)
     assert out.where(F.size(F.array_intersect("items", "suggestions")) > 0).count() == 0
+
+
+def test_reports_keep_their_sets_and_rules(spark, sf001, tmp_path):
+    for job in (MJ.invoice_cross_sell_job, MJ.customer_affinity_job):
+        out = str(tmp_path / job.__name__)
+        result = job(spark, sf001, out)
+        sets, rules = spark.read.parquet(f"{out}/itemsets"), spark.read.parquet(f"{out}/rules")
+        assert result.count() > 0 and sets.count() > 0 and rules.count() > 0
+        both = rules.select(F.array_sort(F.concat("antecedent", "consequent")).alias("items"))
+        assert both.join(sets, "items", "left_anti").count() == 0

@@ -66,3 +66,29 @@ def test_top_recommendations_skip_rated_items(spark, sf001):
     train, _ = RJ.split(RJ._ratings(spark, sf001))
     assert out.join(train, ["CustomerID", "StockID"]).count() == 0
     assert out.groupBy("CustomerID").count().where("count > 10").count() == 0
+
+
+def test_top_recommendations_equal_all_scores_ranked(spark):
+    # Customer 0 rated every product, customer u every (u + 1)-th one.
+    rows = [(u, i, (1 + u % 5) * (1 + i % 7) / 7.0) for u in range(12) for i in range(0, 70, u + 1)]
+    train = spark.createDataFrame(rows, "CustomerID int, StockID int, rating double")
+    model = RJ.fit(train)
+    got = {}
+    for r in RJ.top_unrated(model, train, 10).orderBy("CustomerID", "rank").collect():
+        got.setdefault(r.CustomerID, []).append(r.prediction)
+    items = {r.id: r.features for r in model.itemFactors.collect()}
+    rated = {(u, i) for u, i, _ in rows}
+    for user in model.userFactors.collect():
+        scores = sorted((sum(a * b for a, b in zip(user.features, f)) for i, f in items.items()
+                         if (user.id, i) not in rated), reverse=True)[:10]
+        assert got.get(user.id, []) == pytest.approx(scores, rel=1e-3, abs=1e-4)
+
+
+def test_report_keeps_ratings_and_model(spark, sf001, tmp_path):
+    from pyspark.ml.recommendation import ALSModel
+    out = str(tmp_path / "report")
+    row = RJ.recommender_report_job(spark, sf001, out).first()
+    ratings = spark.read.parquet(f"{out}/ratings")
+    assert ratings.count() == row.n_ratings
+    scored = RJ.predict(ALSModel.load(f"{out}/model"), RJ.split(ratings)[1])
+    assert scored.count() == row.n_scored
