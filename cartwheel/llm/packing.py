@@ -76,24 +76,30 @@ class Shard:
     def __init__(self, frequencies: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray, mean_words: float):
         self.used = np.zeros(len(frequencies), bool)
         self.turn = 0
-        weights = []
-        for classes, times in frequencies:
-            norm = _K1 * (1 - _B + _B * times.sum() / max(mean_words, 1))
-            weights.append(idf[classes] * times * (_K1 + 1) / (times + norm))
-        self.queries = []
-        for classes, _ in frequencies:
-            top = classes if len(classes) <= QUERY_WORDS else classes[np.argpartition(
-                -idf[classes], QUERY_WORDS)[:QUERY_WORDS]]
-            self.queries.append(np.unique(top))
-        owner = np.repeat(np.arange(len(frequencies), dtype=np.int32), [len(c) for c, _ in frequencies])
-        classes = np.concatenate([c for c, _ in frequencies]).astype(np.int32)
-        order = np.argsort(classes, kind="stable")
-        self.owner, self.weight = owner[order], np.concatenate(weights).astype(np.float32)[order]
-        self.start = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        self.idf, self.classes = idf, [c for c, _ in frequencies]
+        sizes = [len(c) for c in self.classes]
+        words = np.array([times.sum() for _, times in frequencies], np.float32)
+        norm = np.repeat(_K1 * (1 - _B + _B * words / max(mean_words, 1)), sizes)
+        classes = np.concatenate(self.classes)
+        times = np.concatenate([times for _, times in frequencies]).astype(np.float32)
+        weights = idf[classes] * times * (_K1 + 1) / (times + norm)
+        # Sorting class and place as one number is faster than sorting places by class.
+        order = np.sort(classes << 32 | np.arange(len(classes)))
+        self.start = np.searchsorted(order, np.arange(CLASSES + 1) << 32)
+        order &= 0xFFFFFFFF
+        self.owner = np.repeat(np.arange(len(frequencies), dtype=np.int32), sizes)[order]
+        self.weight = weights[order]
+
+    def _query(self, seed: int) -> set[int]:
+        """The rarest word classes of a document."""
+        classes = self.classes[seed]
+        if len(classes) > QUERY_WORDS:
+            classes = classes[np.argpartition(-self.idf[classes], QUERY_WORDS)[:QUERY_WORDS]]
+        return set(classes.tolist())
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents that share the seed's rarest words, best first."""
-        spans = [slice(self.start[c], self.start[c + 1]) for c in self.queries[seed]]
+        spans = [slice(self.start[c], self.start[c + 1]) for c in self._query(seed)]
         if not spans:
             return np.empty(0, np.int64)
         scores = np.bincount(np.concatenate([self.owner[s] for s in spans]),
