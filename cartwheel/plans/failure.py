@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import classify as C
 from cartwheel.operators import readings as R
 from cartwheel.operators.metrics import exact_auc_by_group
+from cartwheel.session import save_tables
 
 
 def _train_order(df: DataFrame) -> DataFrame:
@@ -130,15 +131,19 @@ def held_out_report(model: PipelineModel, raw: DataFrame) -> DataFrame:
 
 
 def failure_model_report(raw: DataFrame, max_rows: int | None = None,
-                         model_path: str | None = None) -> DataFrame:
+                         model_path: str | None = None, out: str | None = None) -> DataFrame:
     """Choose the best classifier, refit it, and report held-out results.
 
     When ``model_path`` is given the refitted winner is saved there for the
-    scoring jobs.
+    scoring jobs. The tables ``leaderboard`` and ``unusable_readings`` (those with
+    a missing or negative feature) are saved under ``out``.
     """
     result = model_search(raw, max_rows=max_rows)
     if model_path:
         result.best_model.write().overwrite().save(model_path)
+    unusable = R.distinct_readings(raw).where(~R.usable())
+    save_tables(raw.sparkSession, "failure_report",
+                {"leaderboard": result.leaderboard, "unusable_readings": unusable}, out)
     report = held_out_report(result.best_model, raw)
     return report.select(F.lit(result.best_label).alias("best_model"),
                          F.lit(result.worst_label).alias("worst_model"), "*")
@@ -313,8 +318,9 @@ def fold_balance_job(spark: SparkSession, root: str) -> DataFrame:
     return fold_balance(_raw(spark, root))
 
 
-def model_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return failure_model_report(_raw(spark, root), model_path=model_dir(spark, "failure_winner", root))
+def model_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The best model's held-out results; the leaderboard and the readings set aside are saved under ``out``."""
+    return failure_model_report(_raw(spark, root), model_path=model_dir(spark, "failure_winner", root), out=out)
 
 
 def minimum_slice_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,13 +8,14 @@ duplicates and late arrivals. Each ``*_job(spark, root)`` reads the tables in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import (STOP_WORDS, clean_description, collapse_ws, int_text,
                                       invoice_ts, is_blank, norm_code, num_text, trim_ws)
 from cartwheel.operators import baskets as B
 from cartwheel.operators.scan import dense_ids, ordinals, prefix
+from cartwheel.session import save_tables
 from cartwheel.sources.tables import products, read_table, retail_lines
 
 TEXT_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
@@ -155,11 +156,20 @@ def curate(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_curated(lines: DataFrame, path: str) -> dict:
-    """Write the curated table; returns the counts of kept and dropped lines."""
-    counts = lines.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_blank("InvoiceNo")).alias("dropped")).first()
-    curate(lines).write.mode("overwrite").parquet(path)
-    return {"lines": counts["n"], "dropped_blank_invoice": counts["dropped"]}
+def write_curated(lines: DataFrame, out: str | None = None) -> str:
+    """Write the table ``lines`` of curated lines and the table ``counts`` under ``out``, and return ``out``.
+
+    ``counts`` has one row: all lines read, and those dropped for a blank invoice.
+    Both are counted while the lines are written.
+    """
+    spark, seen = lines.sparkSession, Observation()
+    counted = lines.observe(seen, F.count(F.lit(1)).alias("lines"),
+                            F.count_if(is_blank("InvoiceNo")).alias("dropped_blank_invoice"))
+    out = save_tables(spark, "retail_curated", {"lines": curate(counted)}, out)
+    counts = spark.createDataFrame([(seen.get["lines"], seen.get["dropped_blank_invoice"])],
+                                   "lines long, dropped_blank_invoice long")
+    save_tables(spark, "retail_curated", {"counts": counts}, out)
+    return out
 
 
 def frequent_codes(lines: DataFrame, k: int = 20) -> DataFrame:
@@ -277,11 +287,9 @@ def late_lines_job(spark, root):
     return late_lines(_lines(spark, root))
 
 
-def curate_job(spark, root):
-    from cartwheel.session import work_path
-    path = work_path(spark, "retail_curated")
-    write_curated(_lines(spark, root), path)
-    return spark.read.parquet(path)
+def curate_job(spark, root, out: str | None = None):
+    """The curated lines; they and the count of dropped lines are saved under ``out``."""
+    return spark.read.parquet(write_curated(_lines(spark, root), out) + "/lines")
 
 
 def frequent_codes_job(spark, root):
