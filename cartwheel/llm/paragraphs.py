@@ -1,11 +1,12 @@
 """Near-duplicate paragraphs by MinHash banding.
 
 Distinct paragraphs get MinHash values over their five-word shingles, cut into
-bands. Paragraphs that agree in a band are candidates: each is compared with one
-representative of its band and with its neighbour there, in an order that differs
-by band, so that the work grows with the number of paragraphs and not with the
-square of a group. Exact Jaccard similarity verifies each pair, and connected
-pairs form classes, of which the first occurrence stays.
+bands. Paragraphs that agree in a band are candidates, and exact Jaccard similarity
+verifies them. First each is compared with one representative of its band and with
+its neighbour there, in an order that differs by band, which joins most copies at
+little cost. Where a band's members are not all connected by then, as with notices
+that share a template, all of them are compared with one another, in blocks of
+bounded size. Connected pairs form classes, of which the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import documents, row_key
+from cartwheel.llm.common import documents, kept, roots, row_key
 from cartwheel.llm.components import components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Two paragraphs at the threshold share no band with a chance of (1 - 0.8**3)**10, under 0.1 %.
 BANDS, BAND_ROWS = 10, 3
+# Members of a band are compared by blocks of about so many, two blocks in a task's group.
+BLOCK = 1000
 # Shorter paragraphs, such as headings and greetings, may recur.
 MIN_WORDS = 20
 
@@ -66,25 +69,64 @@ def shingles(text: str, words: int = SHINGLE_WORDS) -> set[bytes]:
     return {b" ".join(w[i:i + words]) for i in range(max(1, len(w) - words + 1))}
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of paragraph hashes that agree in a band."""
+def _meetings(texts: DataFrame) -> DataFrame:
+    """Paragraph hashes that agree in a band with others: ``n`` of them, the first one and the one before."""
     @F.pandas_udf("array<long>")
     def bands(found: pd.Series) -> pd.Series:
         words = [t.encode().lower().split() for t in found]
         return pd.Series(list(band_values(words)) if words else [], dtype="object")
 
     banded = (texts.select("mark", F.posexplode(bands("paragraph")).alias("band", "value")).distinct())
-    order = Window.partitionBy("band", "value").orderBy(F.xxhash64("mark", "band"), "mark")
-    pairs = banded.select("mark", F.first("mark").over(order).alias("head"), F.lag("mark").over(order).alias("last"))
-    return (pairs.select("mark", F.explode(F.array_distinct(F.array("head", "last"))).alias("other"))
-            .where("mark != other").select(F.least("mark", "other").alias("a"), F.greatest("mark", "other").alias("b"))
-            .distinct())
+    members = Window.partitionBy("band", "value")
+    order = members.orderBy(F.xxhash64("mark", "band"), "mark")
+    return banded.select("mark", "band", "value", F.count("mark").over(members).alias("n"),
+                         F.first("mark").over(order).alias("head"), F.lag("mark").over(order).alias("last")).where("n > 1")
+
+
+def close_pairs(paragraphs: list[str], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of ``paragraphs`` that meet ``similarity``, both ways round."""
+    sets = [shingles(p) for p in paragraphs]
+    sizes = np.array([len(x) for x in sets])
+    numbers: dict[bytes, int] = {}
+    ids = np.array([numbers.setdefault(g, len(numbers)) for x in sets for g in x])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    shared = np.bincount(ids) > 1
+    rows, ids = rows[shared[ids]], (np.cumsum(shared) - 1)[ids[shared[ids]]]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), 2048):
+        part = (ids >= start) & (ids < start + 2048)
+        held = np.zeros((len(sets), 2048), np.float32)
+        held[rows[part], ids[part] - start] = 1
+        both += held @ held.T
+    return np.nonzero(both >= similarity * (sizes[:, None] + sizes - both))
+
+
+def _links_in_bands(met: DataFrame, texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all similar members of those bands that ``classes`` leaves in several parts."""
+    def links(block: pd.DataFrame) -> pd.DataFrame:
+        marks = block["mark"].to_numpy()
+        root = roots(len(marks), *close_pairs(list(block["paragraph"]), similarity))
+        moved = root != np.arange(len(marks))
+        return pd.DataFrame({"a": marks[moved], "b": marks[root[moved]]})
+
+    # Of up to three members, the first and the one before are all others.
+    large = (met.where("n > 3").join(classes, F.col("mark") == F.col("vertex"), "left")
+             .select("mark", "band", "value", "n", F.coalesce("component", "mark").alias("class")))
+    parted = (large.groupBy("band", "value").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+              .where("least < most").select("band", "value"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = (large.join(parted, ["band", "value"]).withColumn("own", F.pmod(F.xxhash64("mark"), blocks).cast("int"))
+             .select("mark", "band", "value", "n", "own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+             .where((F.col("n") <= BLOCK) | (F.col("own") != F.col("other")))
+             .select("mark", "band", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    return dealt.join(texts, "mark").groupBy("band", "value", "i", "j").applyInPandas(links, "a long, b long")
 
 
 def similar_paragraphs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(vertex, component) of paragraphs that have a near duplicate with other words.
 
-    ``texts`` has the columns ``mark``, a hash of the paragraph, and ``paragraph``.
+    ``texts`` has the columns ``mark``, a hash of the paragraph, and ``paragraph``,
+    of at least ``SHINGLE_WORDS`` words.
     """
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -94,11 +136,16 @@ def similar_paragraphs(texts: DataFrame, similarity: float = SIMILARITY) -> Data
             out.append(both >= similarity * (len(x) + len(y) - both))
         return pd.Series(out, dtype="bool")
 
-    pairs = _candidates(texts)
+    met = kept(_meetings(texts))
+    texts = kept(texts.join(met.select("mark").distinct(), "mark", "left_semi").dropDuplicates(["mark"]))
+    pairs = (met.select("mark", F.explode(F.array_distinct(F.array("head", "last"))).alias("other"))
+             .where("mark != other").select(F.least("mark", "other").alias("a"), F.greatest("mark", "other").alias("b"))
+             .distinct())
     sides = pairs.select(F.explode(F.array("a", "b")).alias("mark"), "a", "b")
-    with_text = sides.join(texts.dropDuplicates(["mark"]), "mark")
-    joined = with_text.groupBy("a", "b").agg(F.min("paragraph").alias("x"), F.max("paragraph").alias("y"))
-    return components(joined.where(alike("x", "y")).select("a", "b"))
+    joined = (sides.join(texts, "mark").groupBy("a", "b")
+              .agg(F.min("paragraph").alias("x"), F.max("paragraph").alias("y")))
+    classes = components(joined.where(alike("x", "y")).select("a", "b"))
+    return components(classes.toDF("a", "b").union(_links_in_bands(met, texts, classes, similarity)))
 
 
 def _words(c: Column) -> Column:

@@ -119,6 +119,23 @@ def test_paragraph_recall_against_all_pairs(spark):
     assert right >= 0.98 * len(want)
 
 
+def test_links_within_one_template_are_found(spark, monkeypatch):
+    monkeypatch.setattr(paragraphs, "BLOCK", 700)
+    template, texts = words(1, 100), []
+    for k in range(1500):
+        notice = template[:80] + words(k + 10, 12) + template[80:]
+        edited = [*notice[:40], f"edit{k}", *notice[41:-8], f"other{k}", *notice[-7:]]
+        texts += [" ".join(notice), " ".join(edited)] if k % 2 else [" ".join(notice)]
+    df = spark.createDataFrame(list(enumerate(texts)), "mark long, paragraph string")
+    got = {x.vertex: x.component for x in paragraphs.similar_paragraphs(df).collect()}
+    sets = [paragraphs.shingles(t) for t in texts]
+    alike = lambda i, j: len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
+    twins = [i for i in range(len(texts) - 1) if alike(i, i + 1)]
+    assert len(twins) == 750 and not any(alike(0, j) for j in range(1, len(texts)))
+    assert sum(got.get(i, i) == got.get(i + 1, i + 1) for i in twins) >= 0.998 * len(twins)
+    assert len(set(got.values())) >= 0.998 * len(twins)
+
+
 def test_paragraphs_of_odd_rows(spark):
     docs = odd_table(spark)
     assert paragraphs.repeated_paragraphs(docs).count() == docs.count()
