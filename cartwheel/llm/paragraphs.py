@@ -7,6 +7,7 @@ its neighbour there, in an order that differs by band, which joins most copies a
 little cost. Where a band's members are not all connected by then, as with notices
 that share a template, all of them are compared with one another, in blocks of
 bounded size. Connected pairs form classes, of which the first occurrence stays.
+Paragraphs too short for a shingle are grouped by their exact text.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 10, 3
 # Members of a band are compared by blocks of about so many, two blocks in a task's group.
 BLOCK = 1000
-# Shorter paragraphs, such as headings and greetings, may recur.
-MIN_WORDS = 20
 
 
 def _multipliers(n: int) -> np.ndarray:
@@ -148,23 +147,26 @@ def similar_paragraphs(texts: DataFrame, similarity: float = SIMILARITY) -> Data
     return components(classes.toDF("a", "b").union(_links_in_bands(met, texts, classes, similarity)))
 
 
-def _words(c: Column) -> Column:
-    return F.size(F.split(F.btrim(F.regexp_replace(c, r"\s+", " ")), " "))
+def _has_words(c: Column, n: int) -> Column:
+    """Whether ``c`` has ``n`` words or more; reads no further than that."""
+    return c.rlike(rf"^\s*+\S++(?:\s++\S++){{{n - 1}}}")
 
 
-def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+def repeated_paragraphs(docs: DataFrame, min_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """For each row of ``docs``: ``n_paragraphs``, ``repeated`` and ``removed``.
 
     Paragraphs are lines. ``repeated`` lists the positions of those that occur
     elsewhere, alike or nearly so; ``removed`` leaves out the first occurrence of
     each class, by ``doc_id`` and position. Paragraphs under ``min_words`` words are
-    never repeated. Null texts have no paragraphs. Rows that repeat id and text are
+    never repeated, nor are blank ones; those under ``SHINGLE_WORDS`` words only repeat
+    equal ones. Null texts have no paragraphs. Rows that repeat id and text are
     one document; rows without ``doc_id`` come last.
     """
     lines = F.split("text", "\n")
     found = docs.select(*row_key(), F.posexplode(lines).alias("pos", "paragraph")).where(
-        _words(F.col("paragraph")) >= min_words)
-    texts = found.select(F.xxhash64("paragraph").alias("mark"), "paragraph")
+        _has_words(F.col("paragraph"), max(min_words, 1)))
+    texts = found.where(_has_words(F.col("paragraph"), SHINGLE_WORDS)).select(
+        F.xxhash64("paragraph").alias("mark"), "paragraph")
     classes = similar_paragraphs(texts, similarity)
     place = F.col("_row_id").cast("decimal(38,0)") * F.lit(2 ** 31) + F.col("pos")
     places = found.select("_row_id", "_row_hash", "pos", place.cast("decimal(38,0)").alias("place"),
@@ -187,6 +189,6 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
 
 def document_paragraphs(spark: SparkSession, root: str) -> DataFrame:
     """Paragraphs of every document that recur in the corpus, and those to remove."""
-    found = repeated_paragraphs(documents(spark, root))
+    found = repeated_paragraphs(documents(spark, root), min_words=1)
     return found.select("doc_id", "n_paragraphs", F.size("repeated").cast("long").alias("n_repeated"),
                         F.size("removed").cast("long").alias("n_removed"), "repeated", "removed")

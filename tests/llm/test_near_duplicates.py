@@ -119,6 +119,13 @@ def test_paragraph_recall_against_all_pairs(spark):
     assert right >= 0.98 * len(want)
 
 
+def test_short_paragraphs_repeat_too(spark, tmp_path):
+    docs = table(spark, ["Title\n\nsee the notes on page nine", "see the notes on page nine\n \nTitle", "title\n\n "])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.repeated, r.removed) for r in paragraphs.document_paragraphs(spark, str(tmp_path)).collect()}
+    assert found == {0: ([0, 2], []), 1: ([0, 2], [0, 2]), 2: ([], [])}
+
+
 def test_links_within_one_template_are_found(spark, monkeypatch):
     monkeypatch.setattr(paragraphs, "BLOCK", 700)
     template, texts = words(1, 100), []
