@@ -1,10 +1,9 @@
-"""Removal of repeated runs of lines, by content-defined chunks.
+"""Removal of repeated runs of lines.
 
-A text's lines are hashed, and a hash that rolls over the hashes of the last two
-decides where a chunk starts. Boundaries depend on the lines alone, so a passage
-that recurs is cut alike there, whatever stands before it. A chunk of several
-lines that occurs more than once in the corpus stays at its first place, by
-``doc_id`` and position, and is removed at all others.
+Every two consecutive lines of a text are hashed together. A pair that occurs more
+than once in the corpus stays at its first place, by ``doc_id`` and position, and
+the lines of all its other places are removed. Any repeated run of two or more lines
+consists of such pairs, so it goes as a whole, whatever stands around it.
 """
 
 from __future__ import annotations
@@ -14,57 +13,45 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.common import documents, row_key
 
-# A chunk starts at one line in so many, on average.
-LINES_PER_CHUNK = 4
-# Each line of a chunk is led by a line feed and one of these marks, so that no text can imitate a boundary.
-_START, _MORE = "\n-", "\n+"
 
-
-def _chunks(lines_per_chunk: int) -> Column:
-    """The chunks of ``text`` in order; the lines of a chunk are joined by ``_MORE``."""
+def _pairs() -> Column:
+    """Every two consecutive lines of ``text``, with the line feed between them."""
     lines = F.split("text", "\n")
-    before = F.concat(F.array(F.lit("")), F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(0))))
-    marked = F.zip_with(lines, before, lambda line, last: F.concat(
-        F.when(F.pmod(F.xxhash64(F.xxhash64(last), F.xxhash64(line)), F.lit(lines_per_chunk)) == 0, _START)
-        .otherwise(_MORE), line))
-    # The first line starts a chunk in any case.
-    return F.split(F.substring(F.array_join(marked, ""), 3, 2 ** 31 - 1), _START)
+    n = F.greatest(F.size(lines) - 1, F.lit(0))
+    return F.zip_with(F.slice(lines, 1, n), F.slice(lines, 2, n), lambda a, b: F.concat(a, F.lit("\n"), b))
 
 
-def line_dedup(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, and ``n_lines`` and ``n_removed``.
+def line_dedup(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated runs of lines cut from ``text``, and ``n_lines`` and ``n_removed``.
 
-    Single lines are never removed, nor is the first occurrence of a chunk. Chunks
-    are grouped by their whole text, so only equal bytes count as a repeat. Rows
-    that repeat both id and text are one place and stay alike; rows without
-    ``doc_id`` come last. Null texts stay null with 0 lines.
+    A line that recurs without a neighbour is never removed, nor is the first
+    occurrence of any line. Pairs count as equal by their SHA-256 digest, so only
+    equal bytes are a repeat. Rows that repeat both id and text are one place and
+    stay alike; rows without ``doc_id`` come last. Null texts stay null with 0 lines.
     """
     clash = {"n_lines", "n_removed"} & set(docs.columns)
     docs = docs.drop(*clash)
     place = (F.col("_row_id").cast("decimal(38,0)") * F.lit(2 ** 31) + F.col("pos")).cast("decimal(38,0)")
-    found = (docs.select(*row_key(), F.posexplode(_chunks(lines_per_chunk)).alias("pos", "chunk"))
-             .where(F.contains("chunk", F.lit(_MORE)))
-             .select("_row_id", "_row_hash", "pos", place.alias("place"), F.xxhash64("chunk").alias("mark"), "chunk"))
-    repeated = (found.groupBy("chunk").agg(F.min("place").alias("first"), F.count("place").alias("n")).where("n > 1")
-                .groupBy(F.xxhash64("chunk").alias("mark"))
-                .agg(F.min("first").alias("first"), F.count("first").alias("texts"))
-                .where("texts = 1"))  # different texts of one hash are left alone
-    surplus = (found.drop("chunk").join(repeated, "mark").where("place > first")
+    found = (docs.select(*row_key(), F.posexplode(_pairs()).alias("pos", "pair"))
+             .select("_row_id", "_row_hash", "pos", place.alias("place"), F.xxhash64("pair").alias("mark"),
+                     F.unhex(F.sha2("pair", 256)).alias("digest")))
+    repeated = (found.groupBy("mark", "digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+                .where("first < last").drop("last"))
+    surplus = (found.join(repeated, ["mark", "digest"]).where("place > first")
                .groupBy("_row_id", "_row_hash").agg(F.collect_set("pos").alias("_gone")))
-    chunks = F.transform(F.col("_chunks"), lambda c, i: F.when(~F.array_contains("_gone", i), c))
-    left = F.array_join(F.filter(chunks, lambda c: c.isNotNull()), "\n")
-    lines = lambda c: F.when(c.isNull(), 0).otherwise(F.size(F.split(c, "\n")))
+    lines = F.split("text", "\n")
+    gone = F.array_distinct(F.concat("_gone", F.transform("_gone", lambda i: i + 1)))
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    # Twice each line's number, and one more if the line goes: in order, they stand beside the lines.
+    order = F.sort_array(F.concat(F.transform(stay, lambda i: i * 2), F.transform("_gone", lambda i: i * 2 + 1)))
+    left = F.array_join(F.zip_with(lines, order, lambda line, o: F.when(o % 2 == 0, line)), "\n")
     keys = dict(zip(("_row_id", "_row_hash"), row_key()))
-    cut = (docs.withColumns(keys).join(surplus, ["_row_id", "_row_hash"], "left")
-           .withColumn("_chunks", F.when(F.col("_gone").isNotNull(), _chunks(lines_per_chunk)))
-           .withColumn("_none", F.size("_chunks") == F.size("_gone"))
-           .withColumn("_left", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.replace(
-               left, F.lit(_MORE), F.lit("\n")))))
-    counted = cut.withColumns({
-        "n_lines": lines(F.col("text")).cast("long"),
-        "n_removed": (lines(F.col("text")) - F.when(F.col("_none"), 0).otherwise(lines(F.col("_left")))).cast("long")})
-    return counted.select(*[F.col("_left").alias("text") if c == "text" else F.col(c) for c in docs.columns],
-                          "n_lines", "n_removed")
+    cut = (docs.withColumns(keys).join(surplus.withColumn("_gone", gone), ["_row_id", "_row_hash"], "left")
+           .withColumns({"_left": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left),
+                         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"),
+                         "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long")}))
+    return cut.select(*[F.col("_left").alias("text") if c == "text" else F.col(c) for c in docs.columns],
+                      "n_lines", "n_removed")
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -172,10 +172,22 @@ def test_repeated_lines_stay_once(spark):
 
 def test_copies_lose_every_line(spark):
     passage = "\n".join(" ".join(words(i, 8)) for i in range(1, 60))
-    chunks = [len(c.split("\n+")) for c in table(spark, [passage]).select(
-        lines._chunks(lines.LINES_PER_CHUNK).alias("c")).first().c]
     copy = lines.line_dedup(table(spark, [passage, passage])).where("doc_id = 1").first()
-    assert copy.n_removed == sum(n for n in chunks if n > 1)
+    assert copy.n_removed == 59 and copy.text == ""
+
+
+def test_every_repeated_run_of_two_lines_goes(spark):
+    r = random.Random(6)
+    texts = ["\n".join(r.choices("abcdefghijklmnop", k=r.randint(1, 9))) for _ in range(60)] + ["a\na\na\na", "z\nz\nz"]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        own, gone = text.split("\n"), set()
+        for j, pair in enumerate(zip(own, own[1:])):
+            gone |= {j, j + 1} if pair in seen else set()
+            seen.add(pair)
+        want[i] = ("\n".join(x for j, x in enumerate(own) if j not in gone), len(own), len(gone))
+    got = {x.doc_id: (x.text, x.n_lines, x.n_removed) for x in lines.line_dedup(table(spark, texts)).collect()}
+    assert got == want
 
 
 def test_lines_of_odd_rows(spark):
