@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.session import ensure_checkpoint_dir
+from cartwheel.session import ensure_checkpoint_dir, work_path
 from cartwheel.sources.tables import read_table
 
 
@@ -20,6 +20,13 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table in the shared checkpoint folder and read back from there."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def id_order() -> Column:
     """``doc_id`` as a number that is never null: rows without an id come last."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1))
