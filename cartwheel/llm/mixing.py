@@ -104,7 +104,7 @@ def mix(docs: DataFrame, size: str = "size", source: str = "source", key: Sequen
     copies = copies.where("copy = 0 OR words > 0")
     finish = F.when(F.col("words") > 0, (begin + F.col("words")) / F.col("target"))
     # Finish times up to 1 are dense in words, so equal steps of time hold alike many; unused documents are dealt by hash.
-    slot = F.coalesce(F.least(F.floor(finish * n), F.lit(n - 1)), F.lit(n) + F.pmod("mark", F.lit(n)))
+    slot = F.when(F.col("words") > 0, F.least(F.floor(finish * n), F.lit(n - 1))).otherwise(F.lit(n) + F.pmod("mark", F.lit(n)))
     ordered = _with_total_before(copies.withColumns({"finish": finish, "slot": slot}), "words", "slot",
                                  ["finish", "source_key", "copy", "mark", "row"], "position")
     words = F.greatest(F.least(F.col("words"), F.lit(budget) - F.col("position")), F.lit(0))
