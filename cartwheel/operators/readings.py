@@ -53,8 +53,9 @@ def feature_columns(df: DataFrame, exclude=NON_FEATURES) -> list[str]:
 
 
 def usable(features=FEATURES) -> Column:
-    """True when every feature is present and non-negative."""
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() & (F.col(c) >= 0) for c in features])
+    """True when every feature is present, a number and non-negative."""
+    return reduce(lambda a, b: a & b, [
+        F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) & (F.col(c) >= 0) for c in features])
 
 
 def distinct_readings(raw: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from cartwheel.operators.metrics import exact_auc_by_group
 from cartwheel.session import save_tables
 
 
-def _train_order(df: DataFrame) -> DataFrame:
+def in_training_order(df: DataFrame) -> DataFrame:
     """Fix the partitioning and row order of model input.
 
     Tree bootstraps draw per partition, so a stable layout makes repeated fits
@@ -74,7 +74,7 @@ def training_cap(raw: DataFrame, n: int = 500) -> DataFrame:
 
 
 def _fit_score(raw: DataFrame, estimator) -> DataFrame:
-    train = C.assemble(_train_order(training_rows(raw)))
+    train = C.assemble(in_training_order(training_rows(raw)))
     test = C.assemble(test_rows(raw))
     model = estimator.fit(train)
     scored = C.failure_probability(model.transform(test))
@@ -97,7 +97,7 @@ def _cv_input(raw: DataFrame, max_rows: int | None) -> DataFrame:
     train = training_rows(raw)
     if max_rows is not None:
         train = train.orderBy("udi").limit(max_rows)
-    return C.assemble(_train_order(train)).withColumn("fold", R.fold())
+    return C.assemble(in_training_order(train)).withColumn("fold", R.fold())
 
 
 def fold_balance(raw: DataFrame) -> DataFrame:

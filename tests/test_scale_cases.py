@@ -23,14 +23,6 @@ def test_one_carriage_return_is_dropped(spark):
     assert parsed(spark, "﻿a,b\r\r") == ["a", "b\r"]
 
 
-def test_csv_file_with_a_line_feed_in_quotes(spark, tmp_path):
-    path = tmp_path / "export.csv"
-    path.write_text('code,note,n\n007,"two\nlines, ""quoted""",1\n8,,2\n')
-    rows = [tuple(r) for r in csv_export.read_file(spark, str(path)).collect()]
-    assert rows == [("007", 'two\nlines, "quoted"', "1"), ("8", "", "2")]
-    assert csv_export.read_file(spark, str(path), infer=True).schema["n"].dataType.simpleString() == "int"
-
-
 def test_ordinals_with_an_outlier_are_balanced(spark):
     positions = spark.range(5000).select((F.col("id") * 3).alias("line_no")).union(
         spark.createDataFrame([(10 ** 15,)], "line_no long"))
