@@ -13,15 +13,19 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.session import stored
+
 # Parallel FP-growth sends each basket to every item group it touches, so
 # more groups cost more; one group per this many baskets.
 BASKETS_PER_FP_PARTITION = 8_000
 
+# Parts that the baskets with one item are dealt into where rules are looked up by item.
+SALTS = 64
+
 
 def min_count(min_support: float, n: int) -> int:
     """ceil(min_support * n) computed exactly on the decimal value given."""
@@ -36,7 +40,7 @@ def fit(baskets: DataFrame, min_support: float, min_confidence: float = 0.0,
 
     Returns the model and N, the number of baskets (empty baskets included).
     """
-    data = baskets.select(items).where(F.col(items).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    data = stored(baskets.select(items).where(F.col(items).isNotNull()), "mining_baskets")
     n = data.count()
     k = min_count(min_support, n) if n else 1
     support = (k - 0.5) / n if n else 1.0
@@ -51,12 +55,12 @@ def itemsets(model: FPGrowthModel, n: int | None = None) -> DataFrame:
     """Frequent sets with items sorted ascending, their count and, given N, support.
 
     The model's itemset frame is lazy and re-runs the mining on every use, so
-    the result is persisted once here.
+    the result is written once here.
     """
     out = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
     if n is not None:
         out = out.withColumn("support", F.col("freq") / F.lit(float(n)))
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(out, "itemsets")
 
 
 def single_consequent_rules(sets: DataFrame, n: int, min_confidence: float) -> DataFrame:
@@ -80,30 +84,54 @@ def single_consequent_rules(sets: DataFrame, n: int, min_confidence: float) -> D
     return r.where(F.col("confidence") >= F.lit(float(min_confidence)))
 
 
-def suggest(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items") -> DataFrame:
-    """Per basket, consequents of rules whose antecedent it holds, minus its items.
+def applying(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items") -> DataFrame:
+    """(key, held, antecedent, consequents) for every basket and antecedent that it contains.
 
-    Antecedents are matched by joining exploded basket items to exploded
-    antecedent items and keeping complete matches.
+    ``held`` are the basket's items that occur in any rule. An antecedent is looked up by its
+    rarest item alone, and the baskets with one item are dealt into parts, so an item that many
+    baskets hold brings them neither together in one task nor in contact with all its rules.
     """
-    ants = rules.select("antecedent").distinct().withColumn("_a_size", F.size("antecedent"))
-    ant_items = ants.select("antecedent", "_a_size", F.explode("antecedent").alias("_item"))
-    held = baskets.select(key, F.explode(items).alias("_item"))
-    matched = (
-        held.join(ant_items, "_item")
-        .groupBy(key, "antecedent", "_a_size").agg(F.count(F.lit(1)).alias("_hits"))
-        .where(F.col("_hits") == F.col("_a_size"))
-    )
-    cons = rules.select("antecedent", F.explode("consequent").alias("_c"))
-    hits = matched.join(cons, "antecedent").groupBy(key).agg(F.collect_set("_c").alias("_s"))
-    out = baskets.join(hits, key, "left")
-    return out.select(
+    # The frequent items, which the miner holds on the driver too.
+    names = [r[0] for r in rules.select(F.explode(F.concat("antecedent", "consequent"))).distinct().collect()]
+    held = baskets.select(key, F.filter(items, lambda x: x.isin(*names)).alias("held")).where(F.size("held") > 0)
+    n_baskets = held.select(F.explode("held").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    consequents = rules.groupBy("antecedent").agg(F.flatten(F.collect_list("consequent")).alias("consequents"))
+    rarest = consequents.select("*", F.explode("antecedent").alias("item")).join(n_baskets, "item").groupBy("antecedent").agg(
+        F.first("consequents").alias("consequents"), F.min_by("item", F.struct("n", "item")).alias("item"))
+    lookup = stored(rarest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), "rules_by_item")
+    dealt = held.select(key, "held", F.pmod(F.xxhash64(key), F.lit(SALTS)).cast("int").alias("part"), F.explode("held").alias("item"))
+    return dealt.join(lookup, ["item", "part"]).where(F.size(F.array_except("antecedent", "held")) == 0).drop("item", "part")
+
+
+def suggest(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items") -> DataFrame:
+    """Per basket, consequents of rules whose antecedent it holds, minus its items."""
+    hits = applying(baskets, rules, key, items).groupBy(key).agg(F.flatten(F.collect_set("consequents")).alias("_s"))
+    return baskets.join(hits, key, "left").select(
         key, items,
         F.array_sort(F.array_except(F.coalesce(F.col("_s"), F.array().cast("array<string>")),
                                     F.col(items))).alias("suggestions"),
     )
 
 
+def backtest(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items") -> DataFrame:
+    """How rules with a single consequent do on baskets that they weren't mined from.
+
+    Adds to each rule ``n_applies``, the baskets with its antecedent, ``n_hits``, those that have
+    the consequent too, ``test_confidence``, their ratio, and ``test_lift``, the ratio divided by
+    the consequent's share of all baskets. Ratios are NULL where their divisor is 0.
+    """
+    n = baskets.count()
+    result = F.explode("consequents").alias("_c")
+    counts = applying(baskets, rules, key, items).select("antecedent", "held", result).groupBy("antecedent", "_c").agg(
+        F.count(F.lit(1)).alias("n_applies"), F.count_if(F.array_contains("held", F.col("_c"))).alias("n_hits"))
+    holders = baskets.select(F.explode(items).alias("_c")).groupBy("_c").agg(F.count(F.lit(1)).alias("_n"))
+    found = rules.withColumn("_c", F.col("consequent")[0]).join(counts, ["antecedent", "_c"], "left").join(holders, "_c", "left")
+    confidence = F.try_divide("n_hits", "n_applies")
+    return found.na.fill(0, ["n_applies", "n_hits"]).select(
+        *rules.columns, "n_applies", "n_hits", confidence.alias("test_confidence"),
+        F.try_divide(confidence, F.col("_n") / F.lit(float(n or 1))).alias("test_lift"))
+
+
 def all_rules(sets: DataFrame, n: int, min_lift: float = 1.0) -> DataFrame:
     """Every split of each frequent set into antecedent and consequent, with measures.
 

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import clean_description
 from cartwheel.operators import baskets as B
 from cartwheel.operators import patterns as P
+from cartwheel.operators.sampling import split
 from cartwheel.plans import retail as _R
-from cartwheel.session import save_tables
+from cartwheel.session import save_tables, stored
 from cartwheel.sources.tables import retail_lines
 
 # Thresholds of the original invoice and customer analyses.
@@ -39,13 +39,25 @@ class CrossSell:
 def cross_sell(baskets: DataFrame, min_support: float = INVOICE_SUPPORT,
                min_confidence: float = INVOICE_CONFIDENCE, key: str = "InvoiceNo") -> CrossSell:
     """Mine ``baskets`` once and derive itemsets, rules and per-basket suggestions."""
-    baskets = baskets.persist(StorageLevel.MEMORY_AND_DISK)
+    baskets = stored(baskets, "baskets")
     model, n = P.fit(baskets, min_support)
     sets = P.itemsets(model, n)
-    rules = P.single_consequent_rules(sets, n, min_confidence).persist(StorageLevel.MEMORY_AND_DISK)
+    rules = stored(P.single_consequent_rules(sets, n, min_confidence), "rules")
     return CrossSell(P.suggest(baskets, rules, key), sets, rules, n)
 
 
+def cross_sell_backtest(baskets: DataFrame, min_support: float, min_confidence: float, seed: int = 24,
+                        train_fraction: float = 0.8, key: str = "InvoiceNo") -> DataFrame:
+    """Rules mined on the training baskets, with what they are worth on the others.
+
+    Sides follow from a seeded hash of ``key``. Every rule has a row, even if no test basket bears on it.
+    """
+    train, test = split(stored(baskets, "baskets"), key, seed=seed, train_fraction=train_fraction)
+    model, n = P.fit(train, min_support)
+    rules = stored(P.single_consequent_rules(P.itemsets(model), n, min_confidence), "rules")
+    return P.backtest(test, rules.select("antecedent", "consequent", "confidence"), key)
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float, with_support: bool = False) -> DataFrame:
     model, n = P.fit(baskets, min_support)
     out = P.itemsets(model, n)
@@ -73,16 +85,15 @@ class Affinity:
 def customer_affinity(lines: DataFrame, min_support: float = CUSTOMER_SUPPORT,
                       min_lift: float = CUSTOMER_LIFT, n: int = TOP_RULES) -> Affinity:
     """Frequent customer description sets, every rule with lift >= min_lift, top ``n``."""
-    baskets = B.customer_baskets(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    model, n_baskets = P.fit(baskets, min_support)
-    sets = P.itemsets(model, n_baskets).persist(StorageLevel.MEMORY_AND_DISK)
+    model, n_baskets = P.fit(B.customer_baskets(lines), min_support)
+    sets = P.itemsets(model, n_baskets)
     rules = P.all_rules(sets.select("items", "freq"), n_baskets, min_lift)
     top = rules.orderBy(F.desc("lift"), "antecedent", "consequent").limit(n)
     return Affinity(top, sets, rules, n_baskets)
 
 
 def code_pair_counts(lines: DataFrame, min_count: int = 2) -> DataFrame:
-    baskets = B.invoice_baskets(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    baskets = stored(B.invoice_baskets(lines), "baskets")
     n = baskets.count()
     return P.pair_counts(baskets, n, min_count)
 
@@ -125,6 +136,10 @@ def invoice_cross_sell_job(spark, root, out: str | None = None):
     return found.suggestions
 
 
+def cross_sell_backtest_job(spark, root):
+    return cross_sell_backtest(B.invoice_baskets(_lines(spark, root)), CODE_SUPPORT, CODE_CONFIDENCE)
+
+
 def description_itemsets_job(spark, root):
     return frequent_itemsets(description_baskets(_lines(spark, root)), DESCRIPTION_SUPPORT, True)
 
@@ -213,6 +228,20 @@ m AS (SELECT b.k, list(DISTINCT r.consequent[1]) AS s FROM b, r
 SELECT b.k AS InvoiceNo, list_sort(b.items) AS items, coalesce(list_sort(m.s), []) AS suggestions
 FROM b LEFT JOIN m USING (k)"""
 
+_SIDE = "CAST('0x' || substr(md5('24:' || k), 1, 8) AS BIGINT) {} 0.8 * 4294967296"
+_TRAIN = f"SELECT * FROM ({_CODE_BASKETS}) WHERE {_SIDE.format('<')}"
+
+CROSS_SELL_BACKTEST_SQL = f"""
+WITH r AS (SELECT * FROM ({_rules_sql(_itemsets_sql(_TRAIN, CODE_SUPPORT, False), f"SELECT CAST(count(*) AS DOUBLE) AS n FROM ({_TRAIN})")})
+           WHERE confidence >= {CODE_CONFIDENCE}),
+t AS MATERIALIZED (SELECT * FROM ({_CODE_BASKETS}) WHERE {_SIDE.format('>=')}),
+c AS (SELECT r.antecedent, r.consequent, any_value(r.confidence) AS confidence, count_if(list_has_all(t.items, r.antecedent)) AS n_applies,
+             count_if(list_has_all(t.items, r.antecedent) AND list_has_all(t.items, r.consequent)) AS n_hits,
+             count_if(list_has_all(t.items, r.consequent)) / count(t.k) AS share
+      FROM r LEFT JOIN t ON true GROUP BY 1, 2)
+SELECT antecedent, consequent, confidence, n_applies, n_hits, n_hits / nullif(n_applies, 0) AS test_confidence,
+       n_hits / nullif(n_applies, 0) / nullif(share, 0) AS test_lift FROM c"""
+
 CODE_PAIR_COUNTS_SQL = f"""
 WITH b AS ({_CODE_BASKETS}), bi AS (SELECT DISTINCT k, unnest(items) AS item FROM b),
 nb AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM b)

@@ -9,16 +9,20 @@ partitioning.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators import ratings as RT
+from cartwheel.operators.sampling import hashed_fold
 from cartwheel.plans.retail import customer_item_ratings
-from cartwheel.session import save_tables, work_path
+from cartwheel.session import save_tables, stored, work_path
 from cartwheel.sources.tables import item_ratings, retail_lines
 
 RANK = 10
@@ -26,6 +30,10 @@ ITERATIONS = 5
 REGULARISATION = 0.01
 SEED = 24
 TOP_K = 10
+# Settings that the search tries, and the folds that it tries them on.
+RANKS = (10, 20)
+REGULARISATIONS = (0.01, 0.1)
+FOLDS = 3
 # Ratings that one block of the factorisation holds, which bounds a task's memory.
 RATINGS_PER_BLOCK = 1_000_000
 
@@ -39,9 +47,49 @@ def split(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ratings.where(RT.is_train()), ratings.where(~RT.is_train())
 
 
+def sized(estimator: ALS, ratings: DataFrame) -> ALS:
+    """``estimator`` with enough blocks for the number of ratings."""
+    return estimator.setNumBlocks(max(10, math.ceil(ratings.count() / RATINGS_PER_BLOCK)))
+
+
 def fit(train: DataFrame) -> ALSModel:
     data = train.select("CustomerID", "StockID", F.col("rating").cast("float").alias("rating"))
-    return als().setNumBlocks(max(10, math.ceil(data.count() / RATINGS_PER_BLOCK))).fit(data)
+    return sized(als(), data).fit(data)
+
+
+@dataclass
+class Search:
+    candidates: DataFrame
+    best_model: ALSModel
+
+
+def search(train: DataFrame, test: DataFrame, ranks=RANKS, regularisations=REGULARISATIONS, parallelism: int = 4) -> Search:
+    """Choose rank and regularisation by cross-validated error, and refit the best on all of ``train``.
+
+    Folds follow from a seeded hash of customer and product. Pairs whose customer or product is
+    missing in the other folds can't be scored. One row per candidate: ``position``, ``rank``,
+    ``regularisation``, ``n_scored`` pairs, ``cv_rmse`` (mean of the folds' errors), ``best`` and
+    ``test_rmse``, the error of the refitted best on ``test``, NULL for the others.
+    """
+    fold = hashed_fold(SEED, FOLDS, *RT.PAIR)
+    data = stored(train.select(*RT.PAIR, F.col("rating").cast("float").alias("rating"), fold.alias("fold")), "training_ratings")
+    estimator = sized(als(), data)
+    grid = ParamGridBuilder().addGrid(estimator.rank, list(ranks)).addGrid(estimator.regParam, list(regularisations)).build()
+    error = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
+    model = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=error, numFolds=FOLDS, foldCol="fold",
+                           parallelism=parallelism, seed=SEED).fit(data)
+    best = min(range(len(grid)), key=lambda i: (model.avgMetrics[i], i))
+    # A pair is scored if its customer and its product each have a rating in another fold.
+    known = data
+    for c in RT.PAIR:
+        folds = data.groupBy(c).agg(F.min("fold").alias("low"), F.max("fold").alias("high"))
+        known = known.join(folds, c).where("low != fold OR high != fold").drop("low", "high")
+    n, test_error = known.count(), error.evaluate(predict(model.bestModel, test))
+    rows = [(i, p[estimator.rank], p[estimator.regParam], n, model.avgMetrics[i], i == best, test_error if i == best else None)
+            for i, p in enumerate(grid)]
+    return Search(train.sparkSession.createDataFrame(
+        rows, "position int, rank int, regularisation double, n_scored long, cv_rmse double, best boolean, test_rmse double"),
+        model.bestModel)
 
 
 def factors(model: ALSModel) -> DataFrame:
@@ -171,6 +219,14 @@ def als_top_job(spark, root):
     return top_unrated(model, train)
 
 
+def search_job(spark, root, out: str | None = None):
+    """The candidates for the recommender; they and the chosen model are saved under ``out``."""
+    found = search(*split(stored(_ratings(spark, root), "ratings")))
+    out = save_tables(spark, "recommender_search", {"candidates": found.candidates}, out)
+    found.best_model.save(f"{out}/model")
+    return found.candidates
+
+
 def recommender_report_job(spark, root, out: str | None = None):
     return purchase_report(retail_lines(spark, root), out)
 

@@ -60,6 +60,17 @@ def save_tables(spark: SparkSession, name: str, tables: dict[str, DataFrame], ou
     return out
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table under the checkpoint folder and read back from there.
+
+    Later steps reread the table instead of computing it again, its size is known to the
+    planner, and nothing stays in the executors' memory.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     sc = spark.sparkContext

@@ -18,6 +18,7 @@ EXACT = [
     (MJ.lift_rules_job, MJ.LIFT_RULES_SQL),
     (MJ.customer_affinity_job, MJ.CUSTOMER_AFFINITY_SQL),
     (MJ.description_cross_sell_job, MJ.DESCRIPTION_CROSS_SELL_SQL),
+    (MJ.cross_sell_backtest_job, MJ.CROSS_SELL_BACKTEST_SQL),
 ]
 
 
@@ -111,3 +112,24 @@ def test_reports_keep_their_sets_and_rules(spark, sf001, tmp_path):
         assert result.count() > 0 and sets.count() > 0 and rules.count() > 0
         both = rules.select(F.array_sort(F.concat("antecedent", "consequent")).alias("items"))
         assert both.join(sets, "items", "left_anti").count() == 0
+
+
+def test_rules_are_tested_on_other_baskets(spark):
+    train = [["a", "b"]] * 6 + [["a", "c"]] * 2 + [["d"]] * 2
+    rules = P.single_consequent_rules(P.itemsets(P.fit(spark.createDataFrame([(x,) for x in train], "items array<string>"), 0.2)[0]), 10, 0.5)
+    test = [["a", "b"], ["a"], ["b", "x"], [], ["b", "c"]]
+    df = spark.createDataFrame(list(enumerate(test)), "k long, items array<string>")
+    out = {(*r.antecedent, *r.consequent): tuple(r)[-4:] for r in P.backtest(df, rules, "k").collect()}
+    assert out == {("a", "b"): (2, 1, 0.5, pytest.approx(0.5 / 0.6)), ("b", "a"): (3, 1, pytest.approx(1 / 3), pytest.approx(1 / 3 / 0.4)),
+                   ("c", "a"): (1, 0, 0.0, 0.0)}
+    nobody = {r[-4:] for r in map(tuple, P.backtest(df.where("k = 3"), rules, "k").collect())}
+    assert nobody == {(0, 0, None, None)}
+
+
+def test_an_item_of_most_baskets_is_no_join_key_of_its_own(spark):
+    baskets = spark.createDataFrame([(i, ["hot", f"x{i % 3}"]) for i in range(3000)], "k long, items array<string>")
+    rules = spark.createDataFrame([(["hot"], ["x0"]), (["hot", "x1"], ["x2"])], "antecedent array<string>, consequent array<string>")
+    hot = P.applying(baskets, rules, "k").groupBy("antecedent").count()
+    assert {tuple(r.antecedent): r["count"] for r in hot.collect()} == {("hot",): 3000, ("hot", "x1"): 1000}
+    keys = baskets.groupBy(F.pmod(F.xxhash64("k"), F.lit(P.SALTS))).count().agg(F.max("count")).first()[0]
+    assert keys < 3000 / 20

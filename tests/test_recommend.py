@@ -92,3 +92,22 @@ def test_report_keeps_ratings_and_model(spark, sf001, tmp_path):
     assert ratings.count() == row.n_ratings
     scored = RJ.predict(ALSModel.load(f"{out}/model"), RJ.split(ratings)[1])
     assert scored.count() == row.n_scored
+
+
+def test_search_prefers_the_lower_cross_validated_error(spark, sf01, tmp_path):
+    rows = RJ.search_job(spark, sf01, str(tmp_path)).orderBy("position").collect()
+    assert [(r["rank"], r.regularisation) for r in rows] == [(10, 0.01), (10, 0.1), (20, 0.01), (20, 0.1)]
+    best = min(rows, key=lambda r: (r.cv_rmse, r.position))
+    assert [r.position for r in rows if r.best] == [best.position] == [r.position for r in rows if r.test_rmse is not None]
+    train, test = RJ.split(RJ._ratings(spark, sf01).persist())
+    fold = RJ.hashed_fold(24, 3, "CustomerID", "StockID")
+    errors, n = [], 0
+    for f in range(3):  # the first candidate once more, fold by fold
+        scored = RJ.predict(RJ.fit(train.where(fold != f)), train.where(fold == f)).selectExpr(
+            "count(*) AS n", "sqrt(avg(power(prediction - rating, 2))) AS e").first()
+        errors, n = [*errors, scored.e], n + scored.n
+    assert {r.n_scored for r in rows} == {n}
+    assert rows[0].cv_rmse == pytest.approx(sum(errors) / 3, rel=0.05)
+    model = RJ.ALSModel.load(f"{tmp_path}/model")
+    again = RJ.predict(model, test).selectExpr("sqrt(avg(power(prediction - rating, 2)))").first()[0]
+    assert best.test_rmse == pytest.approx(again) and model.rank == best["rank"]
