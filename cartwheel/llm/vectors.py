@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import shuffle_partitions, stored
+from cartwheel.llm.common import shuffle_partitions
+from cartwheel.session import stored
 from cartwheel.sources.tables import read_table
 
 PARTS = 16
