@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.scan import prefix
+from cartwheel.session import stored
 
 # Amounts are below 2 to this power.
 DIGITS = 32
@@ -51,7 +52,7 @@ def latest_match(wanted: DataFrame, offered: DataFrame, by: Sequence[str], time:
     asks = ranges(wanted, above, 1, F.lit(None).cast(offers.schema["offer"].dataType), F.col(key))
     # Ranges that nobody asks for play no part.
     asked = asks.select(*by, "digit", "range").distinct()
-    both = offers.join(asked, [*by, "digit", "range"], "left_semi").unionByName(asks)
+    both = stored(offers.join(asked, [*by, "digit", "range"], "left_semi").unionByName(asks), "offers_and_asks")
     latest = prefix(both, "at", {"match": (F.col("offer"), "max")}, by=[*by, "digit", "range"])
     found = latest.where("asks IS NOT NULL AND match IS NOT NULL").groupBy(F.col("asks").alias(key)).agg(F.max("match").alias("match"))
     return wanted.join(found, key, "left")

@@ -40,7 +40,8 @@ def fit(baskets: DataFrame, min_support: float, min_confidence: float = 0.0,
 
     Returns the model and N, the number of baskets (empty baskets included).
     """
-    data = stored(baskets.select(items).where(F.col(items).isNotNull()), "mining_baskets")
+    spread = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small files would be read by few tasks
+    data = stored(baskets.select(items).where(F.col(items).isNotNull()).repartition(spread), "mining_baskets")
     n = data.count()
     k = min_count(min_support, n) if n else 1
     support = (k - 0.5) / n if n else 1.0

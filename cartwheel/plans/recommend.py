@@ -85,7 +85,7 @@ def search(train: DataFrame, test: DataFrame, ranks=RANKS, regularisations=REGUL
         folds = data.groupBy(c).agg(F.min("fold").alias("low"), F.max("fold").alias("high"))
         known = known.join(folds, c).where("low != fold OR high != fold").drop("low", "high")
     n, test_error = known.count(), error.evaluate(predict(model.bestModel, test))
-    rows = [(i, p[estimator.rank], p[estimator.regParam], n, model.avgMetrics[i], i == best, test_error if i == best else None)
+    rows = [(i, p[estimator.rank], p[estimator.regParam], n, float(model.avgMetrics[i]), i == best, test_error if i == best else None)
             for i, p in enumerate(grid)]
     return Search(train.sparkSession.createDataFrame(
         rows, "position int, rank int, regularisation double, n_scored long, cv_rmse double, best boolean, test_rmse double"),

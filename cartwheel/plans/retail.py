@@ -8,7 +8,7 @@ duplicates and late arrivals. Each ``*_job(spark, root)`` reads the tables in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import (STOP_WORDS, clean_description, collapse_ws, int_text,
@@ -160,15 +160,13 @@ def write_curated(lines: DataFrame, out: str | None = None) -> str:
     """Write the table ``lines`` of curated lines and the table ``counts`` under ``out``, and return ``out``.
 
     ``counts`` has one row: all lines read, and those dropped for a blank invoice.
-    Both are counted while the lines are written.
     """
-    spark, seen = lines.sparkSession, Observation()
-    counted = lines.observe(seen, F.count(F.lit(1)).alias("lines"),
-                            F.count_if(is_blank("InvoiceNo")).alias("dropped_blank_invoice"))
-    out = save_tables(spark, "retail_curated", {"lines": curate(counted)}, out)
-    counts = spark.createDataFrame([(seen.get["lines"], seen.get["dropped_blank_invoice"])],
-                                   "lines long, dropped_blank_invoice long")
-    save_tables(spark, "retail_curated", {"counts": counts}, out)
+    out = save_tables(lines.sparkSession, "retail_curated", {"lines": curate(lines)}, out)
+    # Curating drops nothing else. An observed metric would save the counts, but a session that has observed
+    # one can't apply logistic models any more: they refer to the session, which no longer serialises.
+    n, kept = lines.count(), lines.sparkSession.read.parquet(f"{out}/lines").count()
+    counts = lines.sparkSession.createDataFrame([(n, n - kept)], "lines long, dropped_blank_invoice long")
+    save_tables(lines.sparkSession, "retail_curated", {"counts": counts}, out)
     return out
 
 

@@ -1,7 +1,6 @@
 """Sales reports over curated invoice lines.
 
-The functions take lines as ``retail.curate`` returns them; the jobs write the curated table
-once and read only the columns that a report needs. A purchase is a line that isn't cancelled
+The functions take lines as ``retail.curate`` returns them, without the description. A purchase is a line that isn't cancelled
 and has a quantity above 0; repeated lines count as often as they occur.
 """
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.matching import latest_match
 from cartwheel.operators.ranking import with_rank_scores
 from cartwheel.plans import retail as R
+from cartwheel.session import stored
 from cartwheel.sources.tables import retail_lines
 
 PURCHASE = "NOT cancelled AND quantity > 0"
@@ -83,7 +83,7 @@ def customer_retention(lines: DataFrame) -> DataFrame:
 # Jobs over the tables in a folder.
 
 def _curated(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(R.write_curated(retail_lines(spark, root)) + "/lines")
+    return stored(R.curate(retail_lines(spark, root)).drop("description"), "sales_lines")
 
 
 def return_matching_job(spark: SparkSession, root: str) -> DataFrame:
