@@ -34,14 +34,20 @@ def min_count(min_support: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(min_support)) * n))
 
 
+def stored_baskets(baskets: DataFrame) -> DataFrame:
+    """``baskets`` written as a table of many files, since mining gives each task one to read."""
+    return stored(baskets.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "baskets")
+
+
 def fit(baskets: DataFrame, min_support: float, min_confidence: float = 0.0,
         items: str = "items", partitions: int | None = None) -> tuple[FPGrowthModel, int]:
     """Fit FP-growth so that a set is frequent exactly when freq >= ceil(s * N).
 
-    Returns the model and N, the number of baskets (empty baskets included).
+    Returns the model and N, the number of baskets (empty baskets included). The
+    baskets are read several times, so pass what ``stored_baskets`` returns unless
+    they are cheap to make.
     """
-    spread = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small files would be read by few tasks
-    data = stored(baskets.select(items).where(F.col(items).isNotNull()).repartition(spread), "mining_baskets")
+    data = baskets.select(items).where(F.col(items).isNotNull())
     n = data.count()
     k = min_count(min_support, n) if n else 1
     support = (k - 0.5) / n if n else 1.0
@@ -85,23 +91,31 @@ def single_consequent_rules(sets: DataFrame, n: int, min_confidence: float) -> D
     return r.where(F.col("confidence") >= F.lit(float(min_confidence)))
 
 
+def containing(baskets: DataFrame, sets: DataFrame, counts: DataFrame, column: str) -> DataFrame:
+    """Each basket (column ``held``) with each row of ``sets`` whose array ``column`` it contains.
+
+    A set is looked up by its rarest item alone, by ``counts`` (item, freq), and the baskets with
+    one item are dealt into parts, so an item that many baskets hold brings them neither together
+    in one task nor in contact with all its sets.
+    """
+    items = sets.select(column, F.explode(column).alias("item"))
+    rarest = items.join(counts, "item").groupBy(column).agg(F.min_by("item", F.struct("freq", "item")).alias("item"))
+    lookup = stored(sets.join(rarest, column).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), "sets_by_item")
+    dealt = baskets.select("*", F.pmod(F.xxhash64(*baskets.columns), F.lit(SALTS)).cast("int").alias("part"), F.explode("held").alias("item"))
+    return dealt.join(lookup, ["item", "part"]).where(F.size(F.array_except(column, "held")) == 0).drop("item", "part")
+
+
 def applying(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items") -> DataFrame:
     """(key, held, antecedent, consequents) for every basket and antecedent that it contains.
 
-    ``held`` are the basket's items that occur in any rule. An antecedent is looked up by its
-    rarest item alone, and the baskets with one item are dealt into parts, so an item that many
-    baskets hold brings them neither together in one task nor in contact with all its rules.
+    ``held`` are the basket's items that occur in any rule.
     """
-    # The frequent items, which the miner holds on the driver too.
+    # The frequent items, which mining has had on the driver too.
     names = [r[0] for r in rules.select(F.explode(F.concat("antecedent", "consequent"))).distinct().collect()]
     held = baskets.select(key, F.filter(items, lambda x: x.isin(*names)).alias("held")).where(F.size("held") > 0)
-    n_baskets = held.select(F.explode("held").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    consequents = rules.groupBy("antecedent").agg(F.flatten(F.collect_list("consequent")).alias("consequents"))
-    rarest = consequents.select("*", F.explode("antecedent").alias("item")).join(n_baskets, "item").groupBy("antecedent").agg(
-        F.first("consequents").alias("consequents"), F.min_by("item", F.struct("n", "item")).alias("item"))
-    lookup = stored(rarest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), "rules_by_item")
-    dealt = held.select(key, "held", F.pmod(F.xxhash64(key), F.lit(SALTS)).cast("int").alias("part"), F.explode("held").alias("item"))
-    return dealt.join(lookup, ["item", "part"]).where(F.size(F.array_except("antecedent", "held")) == 0).drop("item", "part")
+    counts = held.select(F.explode("held").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+    sets = rules.groupBy("antecedent").agg(F.flatten(F.collect_list("consequent")).alias("consequents"))
+    return containing(held, sets, counts, "antecedent")
 
 
 def suggest(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items") -> DataFrame:
