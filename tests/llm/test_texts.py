@@ -259,16 +259,33 @@ def test_licence_phrases_equal_brute_force(spark):
     assert got == {i: plain_places(t) for i, t in enumerate(texts)}
 
 
-def test_templates_equal_all_pairs(spark):
+def test_templates_equal_all_runs_of_words(spark):
     r = random.Random(2)
-    pool = sorted({w for _, t in licenses.TEMPLATES for w in t.split()}) + ["other", "plain"]
-    texts = ["\n".join(" ".join(r.sample(t.split(), r.randint(2, len(t.split()))) + r.sample(pool, 3))
-                       for _, t in r.sample(licenses.TEMPLATES, 3)) for _ in range(80)]
-    got = {(x["_row_id"], x["label"]) for x in licenses.template_matches(
-        table(spark, texts), licenses.TEMPLATES, 0.8).collect()}
-    want = {(i, label) for i, text in enumerate(texts) for block in text.split("\n") for label, t in licenses.TEMPLATES
-            if len(set(t.split()) & set(block.split())) >= 0.8 * len(set(t.split()))}
-    assert got == want and want
+    pool = sorted({w for _, t, _ in licenses.TEMPLATES for w in t.split()}) + ["other", "plain"]
+    texts = []
+    for _ in range(80):
+        parts = [[w for w in t.split() if r.random() < 0.9] + r.choices(pool, k=r.randint(0, 30)) for _, t, _ in r.sample(licenses.TEMPLATES, 3)]
+        texts.append(" ".join(w + r.choice(["", "", ",", "\n#"]) for part in parts for w in part))
+    got = {(x["_row_id"], x["label"]) for x in licenses.template_matches(table(spark, texts), licenses.TEMPLATES, 0.8).collect()}
+    want = set()
+    for i, text in enumerate(texts):
+        w = re.findall("[a-z0-9]+", text)
+        for label, t, telling in licenses.TEMPLATES:
+            t = t.split()
+            runs = [set(w[at:at + len(t)]) for at in range(max(1, len(w) - len(t) + 1))]
+            if any(set(telling.split()) <= run and len(set(t) & run) >= 0.8 * len(set(t)) for run in runs):
+                want.add((i, label))
+    assert got == want and len({label for _, label in want}) > 5
+
+
+def test_licences_are_told_apart(spark):
+    wrapped = ("# Redistribution and use in source and binary forms, with or without\n"
+               "# modification, are permitted provided that the following conditions are met:")
+    texts = {"Licensed under CC BY 4.0": "cc-by", "The library was released under the BSD license.": "bsd",
+             "He released the songs under a new license": "", wrapped: "bsd", "Released under the\nMIT License.": "mit",
+             "All rights reserved\u0085": "", "All rights reserved\n": "reserved", "\u212aeep CC BY": "cc-by"}
+    got = licenses.scan_licenses(table(spark, list(texts))).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in got} == texts
 
 
 def test_licences_of_odd_rows(spark):
