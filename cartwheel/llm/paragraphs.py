@@ -25,6 +25,8 @@ from cartwheel.llm.components import components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# Shorter paragraphs, such as headings and closing words, recur in unrelated documents.
+PASSAGE_WORDS = 20
 # Two paragraphs at the threshold share no band with a chance of (1 - 0.8**3)**10, under 0.1 %.
 BANDS, BAND_ROWS = 10, 3
 # Members of a band are compared by blocks of about so many, two blocks in a task's group.
@@ -153,11 +155,13 @@ def _has_words(c: Column, n: int) -> Column:
 
 
 def repeated_paragraphs(docs: DataFrame, min_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """For each row of ``docs``: ``n_paragraphs``, ``repeated`` and ``removed``.
+    """For each row of ``docs``: ``n_paragraphs``, ``repeated``, ``removed`` and ``short_repeated``.
 
-    Paragraphs are lines. ``repeated`` lists the positions of those that occur
-    elsewhere, alike or nearly so; ``removed`` leaves out the first occurrence of
-    each class, by ``doc_id`` and position. Paragraphs under ``min_words`` words are
+    Paragraphs are lines. ``repeated`` lists the positions of passages, of
+    ``PASSAGE_WORDS`` words or more, that occur elsewhere, alike or nearly so;
+    ``removed`` leaves out the first occurrence of each class, by ``doc_id`` and
+    position. ``short_repeated`` lists shorter paragraphs that occur elsewhere: they
+    are no sign of a copied text, so none is removed. Paragraphs under ``min_words`` words are
     never repeated, nor are blank ones; those under ``SHINGLE_WORDS`` words only repeat
     equal ones. Null texts have no paragraphs. Rows that repeat id and text are
     one document; rows without ``doc_id`` come last.
@@ -170,25 +174,25 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = SHINGLE_WORDS, similar
     classes = similar_paragraphs(texts, similarity)
     place = F.col("_row_id").cast("decimal(38,0)") * F.lit(2 ** 31) + F.col("pos")
     places = found.select("_row_id", "_row_hash", "pos", place.cast("decimal(38,0)").alias("place"),
-                          F.xxhash64("paragraph").alias("mark"))
+                          F.xxhash64("paragraph").alias("mark"), _has_words(F.col("paragraph"), PASSAGE_WORDS).alias("passage"))
     named = (places.groupBy("mark").agg(F.min("place").alias("first"), F.max("place").alias("last"))
              .join(classes, F.col("mark") == F.col("vertex"), "left")
              .select("mark", "first", "last", F.coalesce("component", "mark").alias("class")))
     firsts = named.groupBy("class").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
     repeated = named.select("mark", "class").join(firsts, "class").select("mark", "first")
+    later = F.col("place") > F.col("first")
+    lists = {"repeated": F.col("passage"), "removed": F.col("passage") & later, "short_repeated": ~F.col("passage")}
     by_row = places.join(repeated, "mark").groupBy("_row_id", "_row_hash").agg(
-        F.array_sort(F.collect_set("pos")).alias("repeated"),
-        F.array_sort(F.collect_set(F.when(F.col("place") > F.col("first"), F.col("pos")))).alias("removed"))
+        *[F.array_sort(F.collect_set(F.when(chosen, F.col("pos")))).alias(name) for name, chosen in lists.items()])
     none = F.array().cast("array<int>")
     return (docs.select(*row_key(), "doc_id", F.coalesce(F.size(lines), F.lit(0)).alias("n_paragraphs"))
             .withColumn("n_paragraphs", F.greatest("n_paragraphs", F.lit(0)).cast("long"))
             .join(by_row, ["_row_id", "_row_hash"], "left")
-            .select("doc_id", "n_paragraphs", F.coalesce("repeated", none).alias("repeated"),
-                    F.coalesce("removed", none).alias("removed")))
+            .select("doc_id", "n_paragraphs", *[F.coalesce(name, none).alias(name) for name in lists]))
 
 
 def document_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    """Paragraphs of every document that recur in the corpus, and those to remove."""
+    """Passages of every document that recur in the corpus, those to remove, and short paragraphs that recur."""
     found = repeated_paragraphs(documents(spark, root), min_words=1)
-    return found.select("doc_id", "n_paragraphs", F.size("repeated").cast("long").alias("n_repeated"),
-                        F.size("removed").cast("long").alias("n_removed"), "repeated", "removed")
+    counts = [F.size(c).cast("long").alias(f"n_{c}") for c in ("repeated", "removed", "short_repeated")]
+    return found.select("doc_id", "n_paragraphs", *counts, "repeated", "removed", "short_repeated")

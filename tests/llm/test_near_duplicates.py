@@ -119,11 +119,14 @@ def test_paragraph_recall_against_all_pairs(spark):
     assert right >= 0.98 * len(want)
 
 
-def test_short_paragraphs_repeat_too(spark, tmp_path):
-    docs = table(spark, ["Title\n\nsee the notes on page nine", "see the notes on page nine\n \nTitle", "title\n\n "])
+def test_short_paragraphs_are_told_from_passages(spark, tmp_path):
+    passage = " ".join(words(4, 20))
+    docs = table(spark, ["Title\n\nsee the notes on page nine", f"see the notes on page nine\n \nTitle\n{passage}",
+                         f"title\n\n \n{passage}"])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    found = {r.doc_id: (r.repeated, r.removed) for r in paragraphs.document_paragraphs(spark, str(tmp_path)).collect()}
-    assert found == {0: ([0, 2], []), 1: ([0, 2], [0, 2]), 2: ([], [])}
+    found = {r.doc_id: (r.repeated, r.removed, r.short_repeated, r.n_repeated, r.n_short_repeated)
+             for r in paragraphs.document_paragraphs(spark, str(tmp_path)).collect()}
+    assert found == {0: ([], [], [0, 2], 0, 2), 1: ([3], [], [0, 2], 1, 2), 2: ([3], [3], [], 1, 0)}
 
 
 def test_links_within_one_template_are_found(spark, monkeypatch):
