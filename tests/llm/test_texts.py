@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from helpers import odd_table, table, words
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm import decontaminate, licenses, lines, packing, suffixes, tokens, toxicity, winnowing
@@ -186,10 +187,22 @@ def test_every_repeated_run_of_two_lines_goes(spark):
             gone |= {j, j + 1} if pair in seen else set()
             seen.add(pair)
         want[i] = ("\n".join(x for j, x in enumerate(own) if j not in gone), len(own), len(gone))
-    got = {x.doc_id: (x.text, x.n_lines, x.n_removed) for x in lines.line_dedup(table(spark, texts)).collect()}
+    got = {x.doc_id: (x.text, x.n_lines, x.n_removed) for x in lines.line_dedup(table(spark, texts), min_letters=0).collect()}
     assert got == want
 
 
+def test_brackets_and_blank_lines_of_code_stay(spark):
+    code = ["int f(int x) {\n  if (x) {\n    g(x);\n  }\n}\n\n\nint a;", "void h() {\n  while (1) {\n    k();\n  }\n}\n\n\nint b;"]
+    assert [r.text for r in lines.line_dedup(table(spark, code)).orderBy("doc_id").collect()] == code
+
+
+def test_chunks_are_compared_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_marks", lambda: F.transform(F.slice(F.split("text", "\n"), 2, 99), lambda _: F.lit(7).cast("long")))
+    texts = ["\n".join(" ".join(words(10 * k + i, 12)) for i in range(2)) for k in (0, 1, 0)]
+    got = [r.text for r in lines.line_dedup(table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [*texts[:2], ""]
+
+
 def test_lines_of_odd_rows(spark):
     docs = odd_table(spark).withColumnRenamed("source", "pos")
     got = lines.line_dedup(docs)
