@@ -28,6 +28,7 @@ END_ID = 2
 SHARD_TOKENS = 8_000_000
 # Words are counted in so many classes, by checksum, so that corpus statistics have a fixed size.
 CLASSES = 1 << 18
+# A search goes through the seed's words by so many at a time, rarest first, until its window is full.
 QUERY_WORDS = 24
 _K1, _B = 1.2, 0.75
 
@@ -90,23 +91,22 @@ class Shard:
         self.owner = np.repeat(np.arange(len(frequencies), dtype=np.int32), sizes)[order]
         self.weight = weights[order]
 
-    def _query(self, seed: int) -> set[int]:
-        """The rarest word classes of a document."""
-        classes = self.classes[seed]
-        if len(classes) > QUERY_WORDS:
-            classes = classes[np.argpartition(-self.idf[classes], QUERY_WORDS)[:QUERY_WORDS]]
-        return set(classes.tolist())
-
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share the seed's rarest words, best first."""
-        spans = [slice(self.start[c], self.start[c + 1]) for c in self._query(seed)]
-        if not spans:
-            return np.empty(0, np.int64)
-        scores = np.bincount(np.concatenate([self.owner[s] for s in spans]),
-                             np.concatenate([self.weight[s] for s in spans]), len(self.used))
-        scores[self.used] = 0
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+    def neighbours(self, seed: int) -> Iterator[int]:
+        """Every unused document that shares a word with the seed.
+
+        Those that share its rarest words come first, best first, then those that only
+        share the next ones, and so on. Words that no other document has are passed over.
+        """
+        classes = np.unique(self.classes[seed])
+        classes = classes[self.start[classes + 1] - self.start[classes] > 1]
+        classes = classes[np.argsort(-self.idf[classes], kind="stable")]
+        for at in range(0, len(classes), QUERY_WORDS):
+            spans = [slice(self.start[c], self.start[c + 1]) for c in classes[at:at + QUERY_WORDS]]
+            scores = np.bincount(np.concatenate([self.owner[s] for s in spans]),
+                                 np.concatenate([self.weight[s] for s in spans]), len(self.used))
+            scores[self.used] = 0
+            found = np.flatnonzero(scores)
+            yield from found[np.argsort(-scores[found], kind="stable")].tolist()
 
     def take(self) -> Iterator[int]:
         """Every document: a seed, its neighbours for as long as they are asked for, and so on."""
@@ -122,7 +122,7 @@ class Shard:
                 if new_window:
                     break
                 self.used[other] = True
-                new_window = yield int(other)
+                new_window = yield other
 
 
 def _end_lengths(n: int) -> list[int]:
@@ -135,7 +135,8 @@ def pack(docs: DataFrame, definition: str, length: int = LENGTH, end_id: int = E
 
     Each row of ``docs`` is tokenized, ``end_id`` follows, and the ids are cut into
     pieces: ``start`` and ``length`` within the document, ``offset`` within the
-    sequence ``sequence_id``. Null and empty texts are just ``end_id``. Repeated rows
+    sequence ``sequence_id``. ``ids`` holds a piece's ids as little-endian 32-bit
+    numbers, so the pieces of a sequence, joined by ``offset``, are its tokens. Null and empty texts are just ``end_id``. Repeated rows
     are packed as often as they occur. The last tokens of a task stand in sequences
     whose lengths are powers of two, without padding.
     """
@@ -168,7 +169,7 @@ def pack(docs: DataFrame, definition: str, length: int = LENGTH, end_id: int = E
     out = (docs.select(F.col("doc_id").cast("string").alias("id"), "text", *row_key())
            .repartition(shuffle_partitions(docs), "_row_id", "_row_hash").sortWithinPartitions("_row_id", "_row_hash")
            .select("id", "text", F.spark_partition_id().alias("task"))
-           .mapInPandas(sequences, "id string, start long, length long, ids_crc32 long, doc_tokens long, "
+           .mapInPandas(sequences, "id string, start long, length long, ids binary, doc_tokens long, "
                                    "sequence_id long, offset long"))
     return out.select(F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), *out.columns[1:])
 
@@ -176,7 +177,7 @@ def pack(docs: DataFrame, definition: str, length: int = LENGTH, end_id: int = E
 class Writer:
     """Lays documents into sequences one after another; what has no full sequence yet is held back."""
 
-    columns = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def __init__(self, length: int):
         self.length, self.sequence, self.task = length, 0, 0
@@ -190,7 +191,7 @@ class Writer:
         offset = 0
         for name, start, ids, total in pieces:
             n = len(ids) // 4
-            yield name, start, n, zlib.crc32(ids), total, (self.task << 40) + self.sequence, offset
+            yield name, start, n, ids, total, (self.task << 40) + self.sequence, offset
             offset += n
         self.sequence += 1
 
@@ -231,5 +232,6 @@ class Writer:
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 4,096 tokens."""
-    return pack(documents(spark, root), tokenizer_json(tokenizer or default_tokenizer()))
+    """All documents packed into sequences of 4,096 tokens, with a checksum of each piece's ids."""
+    pieces = pack(documents(spark, root), tokenizer_json(tokenizer or default_tokenizer()))
+    return pieces.select(*[F.crc32("ids").alias("ids_crc32") if c == "ids" else F.col(c) for c in pieces.columns])

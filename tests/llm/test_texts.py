@@ -2,7 +2,6 @@ import hashlib
 import os
 import random
 import re
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -90,7 +89,7 @@ def test_packing_holds_every_token_once(spark):
         sequences[p.sequence_id].append((p.offset, p.length))
         covered[p.doc_id] += p.length
         options = [x for x in ids[p.doc_id] if len(x) == p.doc_tokens]
-        assert p.ids_crc32 in {zlib.crc32(np.array(x[p.start:p.start + p.length], "<u4").tobytes()) for x in options}
+        assert bytes(p.ids) in {np.array(x[p.start:p.start + p.length], "<u4").tobytes() for x in options}
     assert covered == {i: sum(map(len, x)) for i, x in ids.items()}
     for parts in sequences.values():
         end = 0
@@ -108,6 +107,16 @@ def test_packing_puts_related_documents_side_by_side():
     assert list(shard.take()) == [0, 2, 1, 3]
 
 
+def test_long_documents_find_every_neighbour():
+    own = [np.arange(1000 * k, 1000 * k + 200) for k in range(1, 5)]
+    shared = [np.append(x, common) for x, common in zip(own, [[5, 6], [7], [6], [5]])]
+    idf = np.ones(packing.CLASSES)
+    idf[[5, 6, 7]] = 0.1, 0.2, 0.1
+    shard = packing.Shard([(x, np.ones(len(x), np.int64)) for x in shared], idf, 200.0)
+    shard.used[0] = True
+    assert list(shard.neighbours(0)) == [2, 3]
+
+
 def plain_removal(texts, length):
     raws = [(t or "").encode() for t in texts]
     seen = defaultdict(int)
