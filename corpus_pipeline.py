@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without runs of lines that stand in earlier ones; those left without text go."""
+    """Documents without chunks of lines that stand in earlier ones; those left without text go."""
     cut = lines.line_dedup(docs)
     return _sized(docs, cut.where("n_removed = 0 OR n_removed < n_lines"))
 
@@ -38,7 +38,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents in sequences of 4,096 tokens."""
+    """Pieces of documents in sequences of 4,096 tokens, with their token ids."""
     return packing.pack(docs, tokens.tokenizer_json(tokens.default_tokenizer()))
 
 
