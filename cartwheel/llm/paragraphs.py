@@ -77,7 +77,12 @@ def _meetings(texts: DataFrame) -> DataFrame:
         words = [t.encode().lower().split() for t in found]
         return pd.Series(list(band_values(words)) if words else [], dtype="object")
 
-    banded = (texts.select("mark", F.posexplode(bands("paragraph")).alias("band", "value")).distinct())
+    names = [f"band{i}" for i in range(BANDS)]
+    each = texts.select("mark", bands("paragraph").alias("values")).select(
+        "mark", *[F.col("values")[i].alias(name) for i, name in enumerate(names)])
+    # Equal paragraphs have equal values, so any of them stands for all: one row is shuffled, not one for each band.
+    once = each.groupBy("mark").agg(*[F.min(name).alias(name) for name in names])
+    banded = once.select("mark", F.posexplode(F.array(*names)).alias("band", "value"))
     members = Window.partitionBy("band", "value")
     order = members.orderBy(F.xxhash64("mark", "band"), "mark")
     return banded.select("mark", "band", "value", F.count("mark").over(members).alias("n"),
