@@ -14,5 +14,5 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
 
 def test_pipeline_returns_packed_pieces(spark, sf001):
     out = corpus_pipeline.run(spark, sf001)
-    assert {"doc_id", "sequence_id", "offset"} <= set(out.columns)
+    assert {"doc_id", "sequence_id", "offset", "ids"} <= set(out.columns)
     assert 0 < out.select("doc_id").distinct().count() <= spark.read.parquet(f"{sf001}/documents.parquet").count()
