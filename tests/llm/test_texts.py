@@ -68,8 +68,16 @@ def test_token_counts_equal_the_library(spark):
     rows = docs.select("doc_id", "text").collect()
     want = sorted((str(r.doc_id), len((r.text or "").encode()), len(t.encode(r.text or "", add_special_tokens=False)))
                   for r in rows)
-    got = tokens.token_counts(docs, tokens.tokenizer_json(TOKENIZER)).collect()
-    assert sorted((str(r.doc_id), r.n_bytes, r.n_tokens) for r in got) == want
+    for frequent_bytes in (0, 500, tokens.FREQUENT_BYTES):  # none, some and all pretokens are broadcast
+        got = tokens.token_counts(docs, tokens.tokenizer_json(TOKENIZER), frequent_bytes).collect()
+        assert sorted((str(r.doc_id), r.n_bytes, r.n_tokens) for r in got) == want
+    assert tokens.token_counts(docs.limit(0), tokens.tokenizer_json(TOKENIZER)).count() == 0
+
+
+def test_each_distinct_pretoken_is_counted_once(spark):
+    docs = table(spark, [(1, "Red red, blue!"), (2, "blue red"), (3, None), (4, "")]).repartition(3)
+    rows = tokens.distinct_pretokens(docs, tokens.tokenizer_json(TOKENIZER)).collect()
+    assert sorted((r.pretoken, r.n) for r in rows) == [("!", 1), (",", 1), ("blue", 2), ("red", 3)]
 
 
 def test_tokenizers_that_keep_white_space_are_refused():
