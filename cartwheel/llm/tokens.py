@@ -1,9 +1,8 @@
 """Token counts and ids of whole texts, computed once per distinct piece of text.
 
 A tokenizer that splits at white space and drops it treats every part between
-white space on its own, special strings included. It cuts a part into pretokens,
-each of which becomes tokens by itself. So a document's count follows from how
-often each pretoken occurs in it, and its ids from those of its parts.
+white space on its own, special strings included. So each distinct part is
+tokenized once, and a document's tokens follow from how often its parts occur.
 """
 
 from __future__ import annotations
@@ -20,14 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartwheel.llm.common import documents, kept
+from cartwheel.llm.common import documents
 
 MAX_TOKENS = 2048
 # Distinct parts that a task remembers; beyond it, it drops the older half, which costs time but changes nothing.
 REMEMBERED = 200_000
-# Memory that the broadcast table of frequent pretokens may take in a worker, and that of an entry besides its text.
-FREQUENT_BYTES = 64 << 20
-_ENTRY_BYTES = 100
 
 
 def tokenizer_json(path: str) -> str:
@@ -75,8 +71,6 @@ class PartTokens:
         self.spelling = {ord(c): "".join(x for x, _ in split.pre_tokenize_str(c)) for c in letters} if split else {}
         self.direct = all(self._part(x.encode()) == self._text(x) for x in _SAMPLES) if split else False
         self.known.clear()
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added)).search if added else lambda text: None
 
     direct = True
 
@@ -109,29 +103,6 @@ class PartTokens:
         ids = self._piece(word.lower(), self._word)
         return ids + self._piece(marks, self._text) if marks else ids
 
-    def pretokens(self, part: bytes) -> list[str]:
-        """What the tokenizer's model gets of a part, piece by piece.
-
-        A part that needs the whole tokenizer, as one with special strings does, is one piece after a space.
-        """
-        text = part.decode()
-        found = _WORD(text) if self.direct else None
-        if found:
-            word, marks = found.groups()
-            word = word.lower() if word.isascii() else word.lower().translate(self.spelling)
-            return [word, marks] if marks else [word]
-        normalizer, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        plain = normalizer.normalize_str(text) if normalizer else text
-        if split is None or self.added(text) or self.added(plain):
-            return [" " + text]
-        return [p for p, _ in split.pre_tokenize_str(plain)]
-
-    def count(self, pretoken: str) -> int:
-        """The number of tokens of a piece that ``pretokens`` gives."""
-        if pretoken.startswith(" "):
-            return len(self.tokenizer.encode(pretoken, add_special_tokens=False).ids)
-        return len(self.model.tokenize(pretoken))
-
     def learn(self, parts: Collection[bytes]) -> dict[bytes, bytes]:
         """The ids of at least these parts. Those not met for long are forgotten."""
         if len(self.known) + len(parts) > REMEMBERED // 2:
@@ -151,97 +122,29 @@ def part_tokens(definition: str) -> PartTokens:
     return PartTokens(definition)
 
 
-def _by_batch(frequencies: Iterator[Counter]) -> Iterator[Counter]:
-    """The same frequencies in fewer tables, each of at most about ``REMEMBERED`` parts and one text."""
-    total: Counter = Counter()
-    for f in frequencies:
-        total.update(f)
-        if len(total) > REMEMBERED:
-            yield total
-            total = Counter()
-    yield total
-
-
-def distinct_pretokens(docs: DataFrame, definition: str) -> DataFrame:
-    """Every distinct ``pretoken`` of ``docs``, its occurrences ``n`` and how many ``tokens`` it is."""
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = part_tokens(definition)
-        texts = (text for batch in batches for text in batch["text"])
-        for frequency in _by_batch(Counter(t.encode().split()) for t in texts):
-            found: Counter = Counter()
-            for part, n in frequency.items():
-                for p in parts.pretokens(part):
-                    found[p] += n
-            yield pd.DataFrame({"pretoken": pd.Series(list(found), dtype=object),
-                                "n": pd.Series(list(found.values()), dtype="int64")})
-
-    @F.pandas_udf("int")
-    def tokens(pretokens: pd.Series) -> pd.Series:
-        return pretokens.map(part_tokens(definition).count)
-
-    found = docs.where("text IS NOT NULL").select("text").mapInPandas(split, "pretoken string, n long")
-    return found.groupBy("pretoken").agg(F.sum("n").alias("n")).withColumn("tokens", tokens("pretoken"))
-
-
-def _frequent(pretokens: DataFrame, max_bytes: int) -> int:
-    """The smallest power of two such that pretokens occurring as often fit in ``max_bytes``."""
-    level = F.length(F.bin("n")) - 1
-    sizes = pretokens.groupBy(level.alias("level")).agg(F.sum(F.octet_length("pretoken") + _ENTRY_BYTES).alias("size"))
-    lowest, total = 62, 0
-    for row in sizes.orderBy(F.desc("level")).collect():  # one row for each power of two
-        total += row["size"]
-        if total > max_bytes:
-            break
-        lowest = row["level"]
-    return 1 << lowest
-
-
-def token_counts(docs: DataFrame, definition: str, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
+def token_counts(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row of ``docs``.
 
-    The tokens of each distinct pretoken are counted once for all documents and
-    joined to the pretoken frequencies of each document. The most frequent
-    pretokens, up to ``frequent_bytes`` of them, are broadcast and joined where a
-    document is read; only occurrences of the others are shuffled. No ids are made.
-    Null and empty texts have 0 bytes and tokens. Repeated rows are counted one by one.
+    A task tokenizes each distinct part once and remembers its ids, up to a fixed
+    number of parts. Looked up for the part frequencies of each document, they
+    give its count. Null and empty texts have 0 bytes and tokens. Repeated rows
+    are counted one by one.
     """
-    spark = docs.sparkSession
-    pretokens = kept(distinct_pretokens(docs, definition))
-    least = _frequent(pretokens, frequent_bytes)
-    frequent = spark.sparkContext.broadcast(
-        {r.pretoken: r.tokens for r in pretokens.where(F.col("n") >= least).select("pretoken", "tokens").collect()})
-
-    @F.pandas_udf("n_bytes long, n_frequent long, others map<string, long>")
+    @F.pandas_udf("n_bytes long, n_tokens long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        parts, tokens = part_tokens(definition), frequent.value
-        known: dict[bytes, int] = {}
-        other: dict[bytes, list[str]] = {}
+        parts = part_tokens(definition)
         for batch in batches:
-            rows = []
+            sizes, totals = [], []
             for text in batch:
                 raw = (text or "").encode()
                 frequency = Counter(raw.split())
-                if len(known) > REMEMBERED:
-                    known, other = {}, {}
-                for part in frequency.keys() - known.keys():
-                    found = parts.pretokens(part)
-                    known[part] = sum(tokens.get(p, 0) for p in found)
-                    if rest := [p for p in found if p not in tokens]:
-                        other[part] = rest
-                others: Counter = Counter()
-                for part in frequency.keys() & other.keys():
-                    for p in other[part]:
-                        others[p] += frequency[part]
-                rows.append((len(raw), sum(n * known[p] for p, n in frequency.items()), dict(others)))
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_frequent", "others"])
-
-    rows = kept(docs.select("doc_id", count("text").alias("c"))
-                .select("doc_id", "c.*", F.monotonically_increasing_id().alias("row")))
-    others = (rows.select("row", F.explode("others").alias("pretoken", "times"))
-              .join(pretokens.where(F.col("n") < least), "pretoken")
-              .groupBy("row").agg(F.sum(F.col("times") * F.col("tokens")).alias("n_others")))
-    return rows.join(others, "row", "left").select(
-        "doc_id", "n_bytes", (F.col("n_frequent") + F.coalesce("n_others", F.lit(0))).alias("n_tokens"))
+                each = parts.learn(frequency.keys())
+                sizes.append(len(raw))
+                totals.append(sum(n * len(each[p]) for p, n in frequency.items()) // 4)
+            yield pd.DataFrame({"n_bytes": sizes, "n_tokens": totals})
+        parts.end_task()
+
+    return docs.select("doc_id", count("text").alias("c")).select("doc_id", "c.*")
 
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None,
