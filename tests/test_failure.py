@@ -41,3 +41,14 @@ def test_label_areas_hand_case(spark):
     zero = label_areas(class_counts(df.withColumn("prediction", F.lit(0.0)))).first()
     assert zero.auc_roc == pytest.approx(0.5)
     assert zero.auc_pr == pytest.approx(0.4)
+
+
+def test_ranking_by_raw_score_keeps_areas_of_logistic_and_forest(spark, sf001):
+    by_probability = {r.position: r for r in FJ.cross_validate_job(spark, sf001).collect()}
+    by_raw_score = {r.position: r for r in FJ.cross_validate_raw_job(spark, sf001).collect()}
+    assert len(by_raw_score) == 7 and by_raw_score.keys() == by_probability.keys()
+    for position in sorted(by_raw_score)[:5]:  # the others are naive Bayes, whose log scores rank differently
+        assert by_raw_score[position].metric == pytest.approx(by_probability[position].metric, abs=1e-9)
+    for flag, choose in (("best", max), ("worst", min)):
+        wanted = choose(r.metric for r in by_raw_score.values())
+        assert [r.metric for r in by_raw_score.values() if r[flag]] == [wanted]
