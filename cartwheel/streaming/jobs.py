@@ -122,7 +122,7 @@ def daily_line_counts(stream: DataFrame, parts: str, checkpoint: str, lateness_d
     spark = stream.sparkSession
     events = stream.where(~is_blank("InvoiceNo")).select(
         "line_no", trim_ws("InvoiceNo").alias("invoice"), invoice_ts("InvoiceDate").alias("event_time")
-    ).where(F.col("event_time").isNotNull()).withWatermark("event_time", f"{lateness_days} days")
+    ).where(F.col("event_time").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         carried = None
