@@ -3,14 +3,19 @@
 Spark splits large text files into blocks, but a CSV reader that allows line breaks in
 quoted fields must read each file from its start. Here the blocks are read as plain lines.
 A line starts a record when the quotes before it are balanced. Counting the quotes of each
-block tells how the next one begins, so blocks are parsed side by side, and only records
-that cross from one block to the next are put together afterwards.
+block tells how the next one begins, so every task puts the records of its own blocks
+together as it reads them. Only lines of records that cross from one block to the next are
+shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +23,53 @@ from cartwheel.functions.text import DECIMAL_PATTERN
 
 QUOTES = {"quote": '"', "escape": '"'}
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-BLOCK = ["file", "block"]
+BLOCK = ["file", "block", "length"]
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Physical lines with their file, block, place (rising within a block) and number of quotes."""
+    """Physical lines with their file, block, place (rising within a block) and whether their quotes are ``odd``."""
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     return (spark.read.text(path, lineSep="\n")
-            .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
-            .withColumns({"place": F.monotonically_increasing_id(), "quotes": quotes}))
+            .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                    F.col("_metadata.file_block_length").alias("length"))
+            .withColumns({"place": F.monotonically_increasing_id(), "odd": quotes % 2 == 1}))
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One row per block: where it begins, its first and last odd line, and whether a record is open at its ends.
+
+    ``opened_in`` is the block in which the record that is open at the beginning started.
+    """
+    odd = F.when(F.col("odd"), F.col("place"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = lines.groupBy(*BLOCK).agg(F.min("place").alias("begin"), F.min(odd).alias("first_odd"), F.max(odd).alias("last_odd"),
+                                       F.count_if("odd").alias("n"))
+    ends = counts.withColumn("begins_open", F.coalesce(F.sum("n").over(earlier), F.lit(0)) % 2 == 1).withColumn(
+        "ends_open", F.col("begins_open") != (F.col("n") % 2 == 1))
+    opening = F.when(F.col("ends_open") & (F.col("n") > 0), F.col("block"))
+    return ends.withColumn("opened_in", F.max(opening).over(earlier)).drop("n")
+
+
+def _put_together(lines: DataFrame) -> DataFrame:
+    """Records out of ``lines`` in order; in each task the first line starts one and the last ends one."""
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if rest is not None:
+                batch = pa.concat_batches([rest, batch])
+            odd = batch["odd"].to_numpy(zero_copy_only=False).astype(np.int64)
+            upto = np.cumsum(odd)
+            starts, whole = np.flatnonzero((upto - odd) % 2 == 0), batch.num_rows
+            if whole and upto[-1] % 2:  # the last record goes on in the next batch
+                whole, starts = int(starts[-1]), starts[:-1]
+            rest = batch.slice(whole) if whole < batch.num_rows else None
+            text = batch["value"]
+            records = pa.ListArray.from_arrays(pa.array([*starts, whole], pa.int32()), text)
+            yield pa.RecordBatch.from_arrays(
+                [pc.binary_join(records, pa.scalar("\n", text.type)), batch["is_first"].take(pa.array(starts))],
+                names=["record", "is_first"])
+
+    return lines.select("value", "odd", "is_first").mapInArrow(joined, "record string, is_first boolean")
 
 
 def records(spark: SparkSession, path: str) -> DataFrame:
@@ -36,33 +79,24 @@ def records(spark: SparkSession, path: str) -> DataFrame:
     record's end, blank lines between records and a leading byte-order mark are no part of one.
     """
     lines = _lines(spark, path)
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy(*BLOCK).agg(F.sum("quotes").alias("in_block")).select(
-        *BLOCK, (F.coalesce(F.sum("in_block").over(earlier), F.lit(0)) % 2).alias("begins_open"),
-        (F.sum("in_block").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) % 2 == 1).alias("ends_open"))
-
-    in_order = Window.partitionBy(*BLOCK).orderBy("place")
-    before = F.coalesce(F.sum("quotes").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    numbered = (lines.withColumn("before", before).join(blocks, BLOCK)
-                .withColumn("starts", ((F.col("before") + F.col("begins_open")) % 2 == 0).cast("int"))
-                .withColumn("number", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-                .withColumn("last", F.sum("starts").over(Window.partitionBy(*BLOCK))))
-    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "value"))), lambda s: s["value"]), "\n")
-    found = numbered.groupBy(*BLOCK, "number").agg(text.alias("record"), F.first("last").alias("last"),
-                                                  F.first("ends_open").alias("ends_open"))
-
-    # Number 0 continues a record of an earlier block; the last record of an open block goes on in the next.
-    crossing = (F.col("number") == 0) | (F.col("ends_open") & (F.col("number") == F.col("last")))
-    along = Window.partitionBy("file").orderBy("block", "number")
-    joined = (found.where(crossing).withColumn("chain", F.sum((F.col("number") > 0).cast("int")).over(along))
-              .groupBy("file", "chain").agg(F.array_sort(F.collect_list(F.struct("block", "number", "record"))).alias("pieces"))
-              .select(F.array_join("pieces.record", "\n").alias("record"), F.col("pieces")[0]["block"].alias("block"),
-                      F.col("pieces")[0]["number"].alias("number")))
-    whole = found.where(~crossing).select("record", "block", "number").union(joined)
-    is_first = (F.col("block") == 0) & (F.col("number") == 1)
+    found = lines.join(F.broadcast(_blocks(lines)), BLOCK, "left")
+    # Both readings of the files must have cut them alike, which depends on the number of cores.
+    cut_alike = F.when(F.col("begin").isNull(), F.raise_error(F.lit("the files were split in another way meanwhile")).cast("boolean"))
+    # An open record goes on up to the first odd line, and the last odd line starts the one that stays open.
+    goes_on = F.col("begins_open") & (F.col("first_odd").isNull() | (F.col("place") <= F.col("first_odd")))
+    stays_open = F.col("ends_open") & F.coalesce(F.col("place") >= F.col("last_odd"), F.lit(False))
+    found = found.select("value", "odd", "file", "block", "place", "opened_in", goes_on.alias("goes_on"),
+                         F.coalesce(cut_alike, goes_on | stays_open).alias("crosses"),
+                         ((F.col("block") == 0) & (F.col("place") == F.col("begin"))).alias("is_first"))
+
+    whole = _put_together(found.where(~F.col("crosses")))
+    start = F.when(F.col("goes_on"), F.col("opened_in")).otherwise(F.col("block"))
+    pieces = F.array_sort(F.collect_list(F.struct("block", "place", "value")))
+    crossing = found.where("crosses").groupBy("file", start.alias("start")).agg(
+        F.array_join(F.transform(pieces, lambda s: s["value"]), "\n").alias("record"), F.bool_or("is_first").alias("is_first"))
     record = F.regexp_replace("record", r"\r\z", "")
-    return whole.select(F.when(is_first, F.ltrim(record, F.lit("\ufeff"))).otherwise(record).alias("record"),
-                        is_first.alias("is_first")).where("record != ''")
+    return whole.union(crossing.select("record", "is_first")).select(
+        F.when(F.col("is_first"), F.ltrim(record, F.lit("\ufeff"))).otherwise(record).alias("record"), "is_first").where("record != ''")
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.errors import AnalysisException
 
-from cartwheel.sources.csv_files import read_csv, read_csv_text
+from cartwheel.sources.csv_files import read_csv, read_csv_text, records
 
 ODD = ["", " spaced ", "007", "NA", "back\\slash", 'say "x"', "a,b", "two\nlines", "\n", "cr\r\nlf", '"', "é 漢", "\n\n,\"\n"]
 
@@ -63,3 +63,9 @@ def test_no_file_is_read_by_one_task(spark, tmp_path, small_blocks):
     assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
     plan = read_csv_text(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan and "Python" not in plan
+
+
+def test_lines_are_not_shuffled_to_find_records(spark, tmp_path, small_blocks):
+    write(tmp_path / "a.csv", ("id", "v"), [(str(i), "two\nlines") for i in range(50)])
+    plan = records(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Window" in step and "place#" in step]
