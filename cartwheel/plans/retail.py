@@ -124,8 +124,13 @@ def product_code_match(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Groups of lines equal in all eight text fields, with two or more lines."""
-    g = lines.groupBy(*TEXT_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"),
+    """Groups of lines equal in all eight text fields, with two or more lines.
+
+    Hashes are counted first, so that only lines whose hash recurs are compared by their texts.
+    """
+    hashed = lines.withColumn("_hash", F.xxhash64(*TEXT_COLUMNS))
+    recurring = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    g = hashed.join(recurring, "_hash", "left_semi").groupBy(*TEXT_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"),
                                          F.min("line_no").alias("first_line_no"))
     return g.where(F.col("n_copies") >= 2).withColumn("extra", F.col("n_copies") - 1)
 

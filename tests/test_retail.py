@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.plans import retail as RJ
 from compare import assert_same, duck
@@ -31,3 +32,12 @@ EXACT = [
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
 def test_exact_against_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+def test_only_lines_with_recurring_hashes_are_compared(spark):
+    rows = [(1, "a"), (2, "b"), (3, "a"), (4, None), (5, "A"), (6, None)]
+    lines = spark.createDataFrame(rows, "line_no long, text string").select(
+        "line_no", *[F.col("text").alias(c) for c in RJ.TEXT_COLUMNS])
+    found = RJ.duplicate_lines(lines)
+    assert sorted(tuple(r) for r in found.select("first_line_no", "n_copies", "extra").collect()) == [(1, 2, 1), (4, 2, 1)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
