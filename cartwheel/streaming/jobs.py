@@ -25,10 +25,12 @@ from cartwheel.operators.scan import prefix
 from cartwheel.sources.csv_export import retail_records
 
 
-def source(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files arriving in ``folder``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(folder))
+def source(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream over the Parquet files arriving in ``folder``, oldest first; None takes all that have arrived at once."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _run(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> None:
