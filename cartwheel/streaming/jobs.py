@@ -45,9 +45,11 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def latest_per_key(spark: SparkSession, changes: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The change-log table read back: the value from the highest batch per key."""
+def latest_per_key(spark: SparkSession, changes: str, keys: list[str], values: list[str], before: int | None = None) -> DataFrame:
+    """The change-log table read back: the value from the highest batch (below ``before``) per key."""
     ch = spark.read.parquet(changes)
+    if before is not None:
+        ch = ch.where(F.col("batch") < before)
     g = ch.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("m"))
     return g.select(*keys, *[F.col(f"m.{v}").alias(v) for v in values])
 
@@ -83,22 +85,34 @@ def read_invoice_baskets(spark: SparkSession, changes: str) -> DataFrame:
 
 # Invoice lines -> net quantity per known customer and code.
 
+TOTAL_KEYS, TOTALS = ["customer_id", "code"], ["net_quantity", "n_lines"]
+
+
 def customer_item_totals(stream: DataFrame, changes: str, checkpoint: str) -> None:
+    """Each micro-batch is added to the table's totals of the keys that it touches.
+
+    The totals stand in the table alone, so they need not fit into the executors' memory.
+    """
+    spark = stream.sparkSession
     lines = stream.where(~is_blank("InvoiceNo")).select(
         int_text("CustomerID").alias("customer_id"), norm_code("StockCode").alias("code"),
         int_text("Quantity").alias("q")).where(F.col("customer_id").isNotNull())
-    agg = lines.groupBy("customer_id", "code").agg(
-        F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("net_quantity"),
-        F.count(F.lit(1)).alias("n_lines"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write(batch, changes, batch_id)
+        totals = batch.groupBy(*TOTAL_KEYS).agg(F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("net_quantity"),
+                                                F.count(F.lit(1)).alias("n_lines"))
+        if RT._exists(spark, changes):
+            known = latest_per_key(spark, changes, TOTAL_KEYS, TOTALS, before=batch_id)
+            both = totals.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
+            totals = both.groupBy(*TOTAL_KEYS).agg(*[F.sum(c).alias(c) for c in TOTALS], F.bool_or("is_new").alias("touched")) \
+                .where("touched").drop("touched")
+        _write(totals, changes, batch_id)
 
-    _run(agg, checkpoint, handle, "update")
+    _run(lines, checkpoint, handle)
 
 
 def read_customer_item_totals(spark: SparkSession, changes: str) -> DataFrame:
-    return latest_per_key(spark, changes, ["customer_id", "code"], ["net_quantity", "n_lines"])
+    return latest_per_key(spark, changes, TOTAL_KEYS, TOTALS)
 
 
 # Rating events -> current rating per customer and product.
