@@ -14,8 +14,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +50,9 @@ def _blocks(lines: DataFrame) -> DataFrame:
 
 def _put_together(lines: DataFrame) -> DataFrame:
     """Records out of ``lines`` in order; in each task the first line starts one and the last ends one."""
+    import pyarrow as pa  # needed for CSV files alone
+    import pyarrow.compute as pc
+
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
