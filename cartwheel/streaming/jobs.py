@@ -13,13 +13,13 @@ stops; calling again with the same checkpoint resumes.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwheel.functions.text import int_text, invoice_ts, is_blank, norm_code, trim_ws
 from cartwheel.operators import ratings as RT
-from cartwheel.operators.baskets import nonempty
+from cartwheel.operators.baskets import nonempty, sorted_set
 from cartwheel.operators.readings import FEATURES, rename, usable
 from cartwheel.operators.scan import prefix
 from cartwheel.sources.csv_export import retail_records
@@ -33,8 +33,8 @@ def source(spark: SparkSession, folder: str, schema: StructType, files_per_batch
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> None:
-    q = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+def _run(stream: DataFrame, checkpoint: str, handler) -> None:
+    q = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(handler).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
@@ -65,18 +65,34 @@ def retail_ingest(stream: DataFrame, target: str, quarantine: str, checkpoint: s
     _run(stream, checkpoint, handle)
 
 
+def _added_to(changes: str, new: DataFrame, keys: list[str], totals: dict[str, Column], batch_id: int) -> DataFrame:
+    """Each row of ``new``, a batch's values per key, brought together with what earlier batches left in the table.
+
+    The table is the job's only state: it need not fit into the executors' memory, and a batch that
+    runs again after a failure starts from the same earlier batches.
+    """
+    spark = new.sparkSession
+    if not RT._exists(spark, changes):
+        return new
+    known = latest_per_key(spark, changes, keys, list(totals), before=batch_id)
+    both = new.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    return both.groupBy(*keys).agg(*[total.alias(c) for c, total in totals.items()], F.bool_or("is_new").alias("touched")) \
+        .where("touched").drop("touched")
+
+
 # Invoice lines -> invoice baskets of normalised codes.
 
 def invoice_baskets(stream: DataFrame, changes: str, checkpoint: str) -> None:
+    """Each micro-batch adds its codes and lines to the table's baskets of the invoices that it touches."""
     lines = stream.where(~is_blank("InvoiceNo")).select(
         trim_ws("InvoiceNo").alias("InvoiceNo"), nonempty(norm_code("StockCode")).alias("code"))
-    agg = lines.groupBy("InvoiceNo").agg(F.collect_set("code").alias("items"),
-                                         F.count(F.lit(1)).alias("n_lines"))
+    totals = {"items": F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))), "n_lines": F.sum("n_lines")}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write(batch.withColumn("items", F.array_sort("items")), changes, batch_id)
+        baskets = batch.groupBy("InvoiceNo").agg(sorted_set(F.col("code")).alias("items"), F.count(F.lit(1)).alias("n_lines"))
+        _write(_added_to(changes, baskets, ["InvoiceNo"], totals, batch_id), changes, batch_id)
 
-    _run(agg, checkpoint, handle, "update")
+    _run(lines, checkpoint, handle)
 
 
 def read_invoice_baskets(spark: SparkSession, changes: str) -> DataFrame:
@@ -89,11 +105,7 @@ TOTAL_KEYS, TOTALS = ["customer_id", "code"], ["net_quantity", "n_lines"]
 
 
 def customer_item_totals(stream: DataFrame, changes: str, checkpoint: str) -> None:
-    """Each micro-batch is added to the table's totals of the keys that it touches.
-
-    The totals stand in the table alone, so they need not fit into the executors' memory.
-    """
-    spark = stream.sparkSession
+    """Each micro-batch is added to the table's totals of the keys that it touches."""
     lines = stream.where(~is_blank("InvoiceNo")).select(
         int_text("CustomerID").alias("customer_id"), norm_code("StockCode").alias("code"),
         int_text("Quantity").alias("q")).where(F.col("customer_id").isNotNull())
@@ -101,12 +113,7 @@ def customer_item_totals(stream: DataFrame, changes: str, checkpoint: str) -> No
     def handle(batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy(*TOTAL_KEYS).agg(F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("net_quantity"),
                                                 F.count(F.lit(1)).alias("n_lines"))
-        if RT._exists(spark, changes):
-            known = latest_per_key(spark, changes, TOTAL_KEYS, TOTALS, before=batch_id)
-            both = totals.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
-            totals = both.groupBy(*TOTAL_KEYS).agg(*[F.sum(c).alias(c) for c in TOTALS], F.bool_or("is_new").alias("touched")) \
-                .where("touched").drop("touched")
-        _write(totals, changes, batch_id)
+        _write(_added_to(changes, totals, TOTAL_KEYS, {c: F.sum(c) for c in TOTALS}, batch_id), changes, batch_id)
 
     _run(lines, checkpoint, handle)
 
