@@ -1,6 +1,9 @@
 """Frequent itemsets, association rules and basket suggestions.
 
-Itemsets come from MLlib's parallel FP-growth. Support thresholds are turned
+Baskets are dealt into blocks of bounded size. A set that enough baskets hold is
+frequent in at least one block too, so each block is mined by itself, and the sets
+found are then counted in the blocks that did not report them. No task reads more
+than its blocks, however many baskets hold an item. Support thresholds are turned
 into an exact integer minimum count first, because a fractional threshold such
 as 0.07 times 100 baskets rounds up to 8 in floating point. Rules with
 multi-item consequents, and suggestions for large rule sets, are built with
@@ -11,17 +14,20 @@ driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth, FPGrowthModel
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.session import stored
 
-# Parallel FP-growth sends each basket to every item group it touches, so
-# more groups cost more; one group per this many baskets.
-BASKETS_PER_FP_PARTITION = 8_000
+# Baskets mined together. Smaller blocks report more sets that are frequent by chance.
+BASKETS_PER_BLOCK = 50_000
+
+# A block has at least so many baskets that a frequent set lies in this many of them, on average.
+COUNT_PER_BLOCK = 100
 
 # Parts that the baskets with one item are dealt into where rules are looked up by item.
 SALTS = 64
@@ -39,35 +45,91 @@ def stored_baskets(baskets: DataFrame) -> DataFrame:
     return stored(baskets.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "baskets")
 
 
-def fit(baskets: DataFrame, min_support: float, min_confidence: float = 0.0,
-        items: str = "items", partitions: int | None = None) -> tuple[FPGrowthModel, int]:
-    """Fit FP-growth so that a set is frequent exactly when freq >= ceil(s * N).
+def _bitmaps(block) -> tuple[list, np.ndarray]:
+    """The distinct items of an Arrow table of baskets in order, and for each a row of bits that tell which baskets hold it."""
+    import pyarrow.compute as pc  # needed in mining tasks alone
+
+    baskets = block["items"].combine_chunks()
+    items = pc.list_flatten(baskets).dictionary_encode()
+    names = items.dictionary.to_pylist()
+    order = sorted(range(len(names)), key=names.__getitem__)
+    place = np.argsort(order)
+    held = np.zeros((len(names), len(baskets)), dtype=bool)
+    held[place[items.indices.to_numpy()], pc.list_parent_indices(baskets).to_numpy()] = True
+    return [names[i] for i in order], np.packbits(held, axis=1)
+
+
+def _grow(prefix: list, items: list, held: np.ndarray, least: int) -> Iterator[tuple[list, int]]:
+    """Sets of ``prefix`` and some ``items`` that at least ``least`` baskets hold; ``held`` has the baskets of each item."""
+    counts = np.bitwise_count(held).sum(axis=1, dtype=np.int64)
+    kept = np.flatnonzero(counts >= least)
+    items, held = [items[i] for i in kept], held[kept]
+    for i, item in enumerate(items):
+        found = [*prefix, item]
+        yield found, int(counts[kept[i]])
+        yield from _grow(found, items[i + 1:], held[i + 1:] & held[i], least)
+
+
+def _counts(block, found: Iterator[tuple[list, int]]):
+    """The sets ``found`` in ``block`` and their counts as an Arrow table."""
+    import pyarrow as pa  # needed in mining tasks alone
 
-    Returns the model and N, the number of baskets (empty baskets included). The
+    sets, counts = [], []
+    for items, count in found:
+        sets.append(items)
+        counts.append(int(count))
+    number = pa.array([block["block"][0].as_py()] * len(sets) if sets else [], pa.int64())
+    return pa.table({"items": pa.array(sets, block.schema.field("items").type), "block": number, "freq": pa.array(counts, pa.int64())})
+
+
+def fit(baskets: DataFrame, min_support: float, items: str = "items",
+        block_size: int | None = None) -> tuple[DataFrame, int]:
+    """The sets (items sorted ascending, freq) that at least ceil(s * N) baskets hold.
+
+    Returns them and N, the number of baskets (empty baskets included). The
     baskets are read several times, so pass what ``stored_baskets`` returns unless
     they are cheap to make.
     """
-    data = baskets.select(items).where(F.col(items).isNotNull())
+    data = baskets.select(F.col(items).alias("items")).where(F.col(items).isNotNull())
     n = data.count()
     k = min_count(min_support, n) if n else 1
-    support = (k - 0.5) / n if n else 1.0
-    fp = FPGrowth(itemsCol=items, minSupport=min(support, 1.0), minConfidence=min_confidence)
-    if not partitions:
-        partitions = max(1, math.ceil(n / BASKETS_PER_FP_PARTITION))
-    fp = fp.setNumPartitions(partitions)
-    return fp.fit(data), n
-
-
-def itemsets(model: FPGrowthModel, n: int | None = None) -> DataFrame:
-    """Frequent sets with items sorted ascending, their count and, given N, support.
-
-    The model's itemset frame is lazy and re-runs the mining on every use, so
-    the result is written once here.
+    singles = data.select(F.explode(F.array_distinct("items")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    names = [r.item for r in singles.where(F.col("n") >= k).collect()]
+    size = block_size or max(BASKETS_PER_BLOCK, math.ceil(COUNT_PER_BLOCK / min_support))
+    blocks = max(1, math.ceil(n / size))
+    held = stored(data.select(F.filter("items", lambda x: x.isin(*names)).alias("items"), F.floor(F.rand(24) * blocks).alias("block"))
+                  .where(F.size("items") > 0), "blocks")
+    least = math.ceil(k / blocks)
+    schema = f"items {held.schema['items'].dataType.simpleString()}, block long, freq long"
+
+    def mined(block):
+        return _counts(block, _grow([], *_bitmaps(block), least))
+
+    def counted(block, sets):
+        names, bits = _bitmaps(block)
+        row = {name: i for i, name in enumerate(names)}
+        wanted = (x for x in sets["items"].to_pylist() if all(item in row for item in x))
+        return _counts(block, ((x, np.bitwise_count(np.bitwise_and.reduce(bits[[row[item] for item in x]])).sum(dtype=np.int64))
+                               for x in wanted))
+
+    local = stored(held.groupBy("block").applyInArrow(mined, schema), "sets_by_block")
+    # A block that does not report a set holds it fewer than ``least`` times.
+    known = local.groupBy("items").agg(F.sum("freq").alias("n"), F.collect_set("block").alias("seen"))
+    open_sets = known.where((F.size("seen") < blocks) & (F.col("n") + (blocks - F.size("seen")) * (least - 1) >= k))
+    missing = open_sets.select("items", F.explode(F.array_except(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"), "seen")).alias("block"))
+    rest = held.groupBy("block").cogroup(missing.groupBy("block")).applyInArrow(counted, schema)
+    sets = local.union(rest).groupBy("items").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= k)
+    return sets, n
+
+
+def itemsets(sets: DataFrame, n: int | None = None) -> DataFrame:
+    """The frequent sets that ``fit`` found, with their count and, given N, support.
+
+    They are counted again on every use, so the result is written once here.
     """
-    out = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
     if n is not None:
-        out = out.withColumn("support", F.col("freq") / F.lit(float(n)))
-    return stored(out, "itemsets")
+        sets = sets.withColumn("support", F.col("freq") / F.lit(float(n)))
+    return stored(sets, "itemsets")
 
 
 def single_consequent_rules(sets: DataFrame, n: int, min_confidence: float) -> DataFrame:

@@ -40,8 +40,8 @@ def cross_sell(baskets: DataFrame, min_support: float = INVOICE_SUPPORT,
                min_confidence: float = INVOICE_CONFIDENCE, key: str = "InvoiceNo") -> CrossSell:
     """Mine ``baskets`` once and derive itemsets, rules and per-basket suggestions."""
     baskets = P.stored_baskets(baskets)
-    model, n = P.fit(baskets, min_support)
-    sets = P.itemsets(model, n)
+    found, n = P.fit(baskets, min_support)
+    sets = P.itemsets(found, n)
     rules = stored(P.single_consequent_rules(sets, n, min_confidence), "rules")
     return CrossSell(P.suggest(baskets, rules, key), sets, rules, n)
 
@@ -53,14 +53,14 @@ def cross_sell_backtest(baskets: DataFrame, min_support: float, min_confidence:
     Sides follow from a seeded hash of ``key``. Every rule has a row, even if no test basket bears on it.
     """
     train, test = split(P.stored_baskets(baskets), key, seed=seed, train_fraction=train_fraction)
-    model, n = P.fit(train, min_support)
-    rules = stored(P.single_consequent_rules(P.itemsets(model), n, min_confidence), "rules")
+    found, n = P.fit(train, min_support)
+    rules = stored(P.single_consequent_rules(P.itemsets(found), n, min_confidence), "rules")
     return P.backtest(test, rules.select("antecedent", "consequent", "confidence"), key)
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, with_support: bool = False) -> DataFrame:
-    model, n = P.fit(P.stored_baskets(baskets), min_support)
-    out = P.itemsets(model, n)
+    found, n = P.fit(P.stored_baskets(baskets), min_support)
+    out = P.itemsets(found, n)
     return out if with_support else out.drop("support")
 
 
@@ -85,8 +85,8 @@ class Affinity:
 def customer_affinity(lines: DataFrame, min_support: float = CUSTOMER_SUPPORT,
                       min_lift: float = CUSTOMER_LIFT, n: int = TOP_RULES) -> Affinity:
     """Frequent customer description sets, every rule with lift >= min_lift, top ``n``."""
-    model, n_baskets = P.fit(P.stored_baskets(B.customer_baskets(lines)), min_support)
-    sets = P.itemsets(model, n_baskets)
+    found, n_baskets = P.fit(P.stored_baskets(B.customer_baskets(lines)), min_support)
+    sets = P.itemsets(found, n_baskets)
     rules = P.all_rules(sets.select("items", "freq"), n_baskets, min_lift)
     top = rules.orderBy(F.desc("lift"), "antecedent", "consequent").limit(n)
     return Affinity(top, sets, rules, n_baskets)
@@ -104,8 +104,8 @@ def approx_itemsets(baskets: DataFrame, min_support: float, error: float = 0.01)
     The sets are mined exactly at ``min_support``, which meets every bound of
     the approximate contract with zero estimation error.
     """
-    model, n = P.fit(P.stored_baskets(baskets), min_support)
-    return P.itemsets(model, n).select("items", "support")
+    found, n = P.fit(P.stored_baskets(baskets), min_support)
+    return P.itemsets(found, n).select("items", "support")
 
 
 # Jobs over the tables in a folder, at thresholds that give non-trivial output

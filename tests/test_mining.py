@@ -86,6 +86,17 @@ def test_itemsets_equal_brute_force_on_random_baskets(spark):
     assert got == brute_force(baskets, math.ceil(0.15 * 60))
 
 
+def test_itemsets_of_many_blocks_are_exact(spark):
+    import random
+    rnd = random.Random(11)
+    baskets = [sorted({"hot", *rnd.sample("abcdefgh", rnd.randint(0, 5))}) for _ in range(400)] + [[]] * 20
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<string>")
+    for size in (40, 1000):
+        sets, n = P.fit(df, 0.1, block_size=size)
+        assert n == 420 and {tuple(r["items"]): r["freq"] for r in sets.collect()} == {
+            tuple(sorted(s)): f for s, f in brute_force(baskets, 42).items()}
+
+
 def test_pair_counts_equal_brute_force(spark):
     import random
     rnd = random.Random(3)
