@@ -49,7 +49,8 @@ def test_pivot_adds_up_to_totals(spark, sf001, tmp_path):
     wide = retail.customer_item_pivot_job(spark, sf001)
     wide.write.parquet(str(tmp_path / "wide"))
     columns = [F.col(f"`{c}`") for c in wide.columns if c != "CustomerID"]
-    got = dict(wide.select("CustomerID", sum(columns, F.lit(0.0))).collect())
+    total = F.aggregate(F.array(*columns), F.lit(0.0), lambda so_far, x: so_far + x)
+    got = dict(wide.select("CustomerID", total).collect())
     lines = retail.B.item_totals(spark.read.parquet(f"{sf001}/retail_lines.parquet"))
     want = dict(lines.groupBy("CustomerID").agg(F.sum("total")).collect())
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in want)
