@@ -29,6 +29,12 @@ def test_code_normalisation_handles_unicode_space(spark):
     assert got == ["84 029", "84 029", "84 029", "abc"]
 
 
+def test_white_space_of_plain_and_other_texts(spark):
+    vals = ["  a   b ", "a b", "a\t b\x1cc", "\u2003é \xa0 b\n", "é  b", "", " ", "\t", None]
+    rows = one_col(spark, vals).select(T.collapse_ws("v"), T.split_ws("v")).collect()
+    assert [tuple(r) for r in rows] == [(None, None) if v is None else (" ".join(v.split()), v.split()) for v in vals]
+
+
 def test_stop_words_and_small_numbers(spark):
     got = one_col(spark, ["set of 12 red RED mug mug 100 07", "   ", "of"]) \
         .select(T.clean_description("v")).collect()
