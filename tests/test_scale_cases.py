@@ -56,6 +56,15 @@ def test_pivot_adds_up_to_totals(spark, sf001, tmp_path):
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in want)
 
 
+def test_pivot_cleans_names_once_and_groups_totals_once(spark):
+    lines = spark.createDataFrame([("1", "c", " red  Mug", "2"), ("1", "c", "RED MUG", "-1"), ("2", "c", "other", "5"), ("2", "d", None, "x")],
+                                  "InvoiceNo string, CustomerID string, Description string, Quantity string")
+    wide = retail.B.pivot_totals(lines, ["Red Mug", "Blue Mug"])
+    assert sorted(map(tuple, wide.collect())) == [("c", 0.0, 1.0, 5.0), ("d", 0.0, 0.0, 0.0)]
+    plan = wide._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("upper(") == 1
+
+
 def test_roc_areas_carry_the_given_column_names(spark, sf001):
     assert {r.feature for r in failure.feature_roc_auc_job(spark, sf001).collect()} == {
         "air_temperature_k", "process_temperature_k", "rotational_speed_rpm", "torque_nm", "tool_wear_min"}
