@@ -112,12 +112,15 @@ def fit(baskets: DataFrame, min_support: float, items: str = "items",
         return _counts(block, ((x, np.bitwise_count(np.bitwise_and.reduce(bits[[row[item] for item in x]])).sum(dtype=np.int64))
                                for x in wanted))
 
-    local = stored(held.groupBy("block").applyInArrow(mined, schema), "sets_by_block")
+    def dealt(df: DataFrame) -> DataFrame:  # as many parts as blocks, so a task has a few blocks however many there are
+        return df.repartition(blocks, "block").groupBy("block")
+
+    local = stored(dealt(held).applyInArrow(mined, schema), "sets_by_block")
     # A block that does not report a set holds it fewer than ``least`` times.
     known = local.groupBy("items").agg(F.sum("freq").alias("n"), F.collect_set("block").alias("seen"))
     open_sets = known.where((F.size("seen") < blocks) & (F.col("n") + (blocks - F.size("seen")) * (least - 1) >= k))
     missing = open_sets.select("items", F.explode(F.array_except(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"), "seen")).alias("block"))
-    rest = held.groupBy("block").cogroup(missing.groupBy("block")).applyInArrow(counted, schema)
+    rest = dealt(held).cogroup(dealt(missing)).applyInArrow(counted, schema)
     sets = local.union(rest).groupBy("items").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= k)
     return sets, n
 

@@ -1,5 +1,6 @@
 import itertools
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,14 @@ def test_itemsets_of_many_blocks_are_exact(spark):
             tuple(sorted(s)): f for s, f in brute_force(baskets, 42).items()}
 
 
+def test_blocks_are_dealt_to_as_many_parts(spark):
+    df = spark.createDataFrame([(["a", "b"],)] * 300 + [(["a"],)] * 120, "items array<string>")
+    sets, _ = P.fit(df, 0.1, block_size=20)
+    assert {tuple(r["items"]): r["freq"] for r in sets.collect()} == {("a",): 420, ("b",): 300, ("a", "b"): 300}
+    plan = sets._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[block#\d+L\], 21", plan)
+
+
 def test_pair_counts_equal_brute_force(spark):
     import random
     rnd = random.Random(3)
