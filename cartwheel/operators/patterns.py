@@ -45,6 +45,11 @@ def stored_baskets(baskets: DataFrame) -> DataFrame:
     return stored(baskets.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "baskets")
 
 
+def by_block(df: DataFrame, blocks: int) -> DataFrame:
+    """``df`` with each ``block`` in a part of its own; dealt by hash, some tasks would have several."""
+    return df.repartitionById(blocks, "block")
+
+
 def _bitmaps(block) -> tuple[list, np.ndarray]:
     """The distinct items of an Arrow table of baskets in order, and for each a row of bits that tell which baskets hold it."""
     import pyarrow.compute as pc  # needed in mining tasks alone
@@ -78,7 +83,7 @@ def _counts(block, found: Iterator[tuple[list, int]]):
     for items, count in found:
         sets.append(items)
         counts.append(int(count))
-    number = pa.array([block["block"][0].as_py()] * len(sets) if sets else [], pa.int64())
+    number = pa.array([block["block"][0].as_py()] * len(sets) if sets else [], pa.int32())
     return pa.table({"items": pa.array(sets, block.schema.field("items").type), "block": number, "freq": pa.array(counts, pa.int64())})
 
 
@@ -97,10 +102,10 @@ def fit(baskets: DataFrame, min_support: float, items: str = "items",
     names = [r.item for r in singles.where(F.col("n") >= k).collect()]
     size = block_size or max(BASKETS_PER_BLOCK, math.ceil(COUNT_PER_BLOCK / min_support))
     blocks = max(1, math.ceil(n / size))
-    held = stored(data.select(F.filter("items", lambda x: x.isin(*names)).alias("items"), F.floor(F.rand(24) * blocks).alias("block"))
+    held = stored(data.select(F.filter("items", lambda x: x.isin(*names)).alias("items"), F.floor(F.rand(24) * blocks).cast("int").alias("block"))
                   .where(F.size("items") > 0), "blocks")
     least = math.ceil(k / blocks)
-    schema = f"items {held.schema['items'].dataType.simpleString()}, block long, freq long"
+    schema = f"items {held.schema['items'].dataType.simpleString()}, block int, freq long"
 
     def mined(block):
         return _counts(block, _grow([], *_bitmaps(block), least))
@@ -112,15 +117,12 @@ def fit(baskets: DataFrame, min_support: float, items: str = "items",
         return _counts(block, ((x, np.bitwise_count(np.bitwise_and.reduce(bits[[row[item] for item in x]])).sum(dtype=np.int64))
                                for x in wanted))
 
-    def dealt(df: DataFrame) -> DataFrame:  # as many parts as blocks, so a task has a few blocks however many there are
-        return df.repartition(blocks, "block").groupBy("block")
-
-    local = stored(dealt(held).applyInArrow(mined, schema), "sets_by_block")
+    local = stored(by_block(held, blocks).groupBy("block").applyInArrow(mined, schema), "sets_by_block")
     # A block that does not report a set holds it fewer than ``least`` times.
     known = local.groupBy("items").agg(F.sum("freq").alias("n"), F.collect_set("block").alias("seen"))
     open_sets = known.where((F.size("seen") < blocks) & (F.col("n") + (blocks - F.size("seen")) * (least - 1) >= k))
-    missing = open_sets.select("items", F.explode(F.array_except(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"), "seen")).alias("block"))
-    rest = dealt(held).cogroup(dealt(missing)).applyInArrow(counted, schema)
+    missing = open_sets.select("items", F.explode(F.array_except(F.sequence(F.lit(0), F.lit(blocks - 1)), "seen")).alias("block"))
+    rest = by_block(held, blocks).groupBy("block").cogroup(by_block(missing, blocks).groupBy("block")).applyInArrow(counted, schema)
     sets = local.union(rest).groupBy("items").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= k)
     return sets, n
 

@@ -153,3 +153,9 @@ def test_an_item_of_most_baskets_is_no_join_key_of_its_own(spark):
     assert {tuple(r.antecedent): r["count"] for r in hot.collect()} == {("hot",): 3000, ("hot", "x1"): 1000}
     keys = baskets.groupBy(F.pmod(F.xxhash64("k"), F.lit(P.SALTS))).count().agg(F.max("count")).first()[0]
     assert keys < 3000 / 20
+
+
+def test_each_block_has_a_task_of_its_own(spark):
+    rows = P.by_block(spark.range(4000).select((F.col("id") % 40).cast("int").alias("block")), 40)
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("block").alias("n")).collect()
+    assert [r.n for r in per_task] == [1] * 40
