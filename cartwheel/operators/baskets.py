@@ -2,17 +2,28 @@
 
 Raw lines keep every field as text. These operators normalise the keys,
 aggregate per invoice or per customer and return baskets as sorted arrays,
-which is the input of itemset mining. All groupings are plain ``groupBy``
-aggregations, so Spark combines partial results on the map side before the
-shuffle and a hot customer or invoice is pre-aggregated per partition.
+which is the input of itemset mining. Groupings are plain ``groupBy``
+aggregations. Where there are more lines than Spark's number of shuffle
+partitions can take, lines are dealt into more parts first.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import collapse_ws, int_text, is_blank, norm_code, num_text, trim_ws
+from cartwheel.session import dealt
+
+# Lines that a task groups where there are many.
+LINES_PER_TASK = 500_000
+
+
+def line_parts(lines: DataFrame) -> int:
+    """The number of parts that ``lines`` are grouped in."""
+    return math.ceil(lines.count() / LINES_PER_TASK)
 
 
 def with_invoice(lines: DataFrame) -> DataFrame:
@@ -38,7 +49,7 @@ def invoice_baskets(lines: DataFrame, item: Column | None = None, key: str = "In
     item = norm_code("StockCode") if item is None else item
     # A column of its own, so that an item is cleaned once, not for the comparison too.
     df = with_invoice(lines).select(F.col("invoice").alias(key), item.alias("_item"))
-    return df.groupBy(key).agg(sorted_set(nonempty(F.col("_item"))).alias("items"))
+    return dealt(df, line_parts(lines), key).groupBy(key).agg(sorted_set(nonempty(F.col("_item"))).alias("items"))
 
 
 def invoice_concat(lines: DataFrame, sep: str = ",") -> DataFrame:
@@ -58,7 +69,7 @@ def item_totals(lines: DataFrame, key: str = "CustomerID", item: str = "Descript
     """
     q = num_text("Quantity") if quantity is None else quantity
     df = with_invoice(lines).select(key, item, q.alias("_q"))
-    return df.groupBy(key, item).agg(F.coalesce(F.sum("_q"), F.lit(0.0)).alias("total"))
+    return dealt(df, line_parts(lines), key, item).groupBy(key, item).agg(F.coalesce(F.sum("_q"), F.lit(0.0)).alias("total"))
 
 
 def held(total: Column) -> Column:
@@ -75,7 +86,7 @@ def net_baskets(totals: DataFrame, key: str = "CustomerID", item: str = "Descrip
 
 def customer_baskets(lines: DataFrame) -> DataFrame:
     """Customer (CustomerID text as given) -> sorted descriptions held on net."""
-    return net_baskets(item_totals(lines))
+    return net_baskets(dealt(item_totals(lines), line_parts(lines), "CustomerID"))
 
 
 def pivot_totals(lines: DataFrame, columns: list[str], key: str = "CustomerID", item: str = "Description",

@@ -159,3 +159,12 @@ def test_each_block_has_a_task_of_its_own(spark):
     rows = P.by_block(spark.range(4000).select((F.col("id") % 40).cast("int").alias("block")), 40)
     per_task = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("block").alias("n")).collect()
     assert [r.n for r in per_task] == [1] * 40
+
+
+def test_tasks_that_build_baskets_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(MJ.B, "LINES_PER_TASK", 10)
+    lines = spark.range(300).select(F.col("id").cast("string").alias("InvoiceNo"), (F.col("id") % 50).cast("string").alias("CustomerID"),
+                                    F.lit("mug").alias("Description"), F.lit("m1").alias("StockCode"), F.lit("1").alias("Quantity"))
+    assert MJ.B.invoice_baskets(lines).rdd.getNumPartitions() == 30
+    assert MJ.B.customer_baskets(lines).rdd.getNumPartitions() == 30
+    assert {r.CustomerID: r["items"] for r in MJ.B.customer_baskets(lines).collect()} == {str(i): ["mug"] for i in range(50)}
