@@ -41,8 +41,8 @@ def min_count(min_support: float, n: int) -> int:
 
 
 def stored_baskets(baskets: DataFrame) -> DataFrame:
-    """``baskets`` written as a table of many files, since mining gives each task one to read."""
-    return stored(baskets.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "baskets")
+    """``baskets`` written as a table of many files of like size, since mining gives each task one to read."""
+    return stored(baskets.hint("rebalance"), "baskets")
 
 
 def by_block(df: DataFrame, blocks: int) -> DataFrame:
