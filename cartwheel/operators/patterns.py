@@ -6,9 +6,9 @@ found are then counted in the blocks that did not report them. No task reads mor
 than its blocks, however many baskets hold an item. Support thresholds are turned
 into an exact integer minimum count first, because a fractional threshold such
 as 0.07 times 100 baskets rounds up to 8 in floating point. Rules with
-multi-item consequents, and suggestions for large rule sets, are built with
-DataFrame joins so that nothing larger than the frequent item list reaches the
-driver.
+multi-item consequents are built with DataFrame joins, and suggestions block by
+block in the tasks, so that nothing larger than the frequent item list reaches
+the driver.
 """
 
 from __future__ import annotations
@@ -186,13 +186,39 @@ def applying(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items
 
 
 def suggest(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items") -> DataFrame:
-    """Per basket, consequents of rules whose antecedent it holds, minus its items."""
-    hits = applying(baskets, rules, key, items).groupBy(key).agg(F.flatten(F.collect_set("consequents")).alias("_s"))
-    return baskets.join(hits, key, "left").select(
-        key, items,
-        F.array_sort(F.array_except(F.coalesce(F.col("_s"), F.array().cast("array<string>")),
-                                    F.col(items))).alias("suggestions"),
-    )
+    """Per basket, consequents of rules whose antecedent it holds, minus its items.
+
+    Baskets are dealt into blocks of bounded size, each of which meets all rules in one task.
+    Only the baskets and the rules are shuffled, not what they lead to.
+    """
+    blocks = max(1, math.ceil(baskets.count() / BASKETS_PER_BLOCK))
+    given = baskets.select(key, items, F.floor(F.rand(24) * blocks).cast("int").alias("block"))
+    sets = rules.groupBy("antecedent").agg(F.flatten(F.collect_list("consequent")).alias("consequents"))
+    every = sets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def added(block, rules):
+        import pyarrow as pa  # needed in mining tasks alone
+        import pyarrow.compute as pc
+
+        known = list(zip(rules["antecedent"].to_pylist(), rules["consequents"].to_pylist()))
+        names = sorted({item for sides in known for side in sides for item in side})
+        row = {name: i for i, name in enumerate(names)}
+        listed, held_by = pa.array(names, pa.string()), block[items].combine_chunks()
+        place = pc.fill_null(pc.index_in(pc.list_flatten(held_by), value_set=listed), -1).to_numpy()
+        held = np.zeros((len(names), block.num_rows), dtype=bool)
+        held[place[place >= 0], pc.list_parent_indices(held_by).to_numpy()[place >= 0]] = True
+        bits = np.packbits(held, axis=1)
+        found = np.zeros_like(bits)
+        for antecedent, consequents in known:
+            found[[row[c] for c in consequents]] |= np.bitwise_and.reduce(bits[[row[a] for a in antecedent]])
+        new = np.unpackbits(found & ~bits, axis=1, count=block.num_rows).T
+        ends = np.append(0, new.sum(axis=1, dtype=np.int64).cumsum())
+        suggested = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), listed.take(pa.array(np.nonzero(new)[1])))
+        return block.select([key, items]).append_column("suggestions", suggested)
+
+    kinds = ", ".join(f"`{c}` {baskets.schema[c].dataType.simpleString()}" for c in (key, items))
+    return by_block(given, blocks).groupBy("block").cogroup(by_block(every, blocks).groupBy("block")).applyInArrow(
+        added, f"{kinds}, suggestions array<string>")
 
 
 def backtest(baskets: DataFrame, rules: DataFrame, key: str, items: str = "items") -> DataFrame:

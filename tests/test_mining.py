@@ -168,3 +168,15 @@ def test_tasks_that_build_baskets_follow_the_number_of_lines(spark, monkeypatch)
     assert MJ.B.invoice_baskets(lines).rdd.getNumPartitions() == 30
     assert MJ.B.customer_baskets(lines).rdd.getNumPartitions() == 30
     assert {r.CustomerID: r["items"] for r in MJ.B.customer_baskets(lines).collect()} == {str(i): ["mug"] for i in range(50)}
+
+
+def test_suggestions_by_block_shuffle_only_baskets_and_rules(spark, monkeypatch):
+    monkeypatch.setattr(P, "BASKETS_PER_BLOCK", 7)
+    baskets = spark.createDataFrame([(i, [x for x in "abcd" if i % (ord(x) - 95)]) for i in range(60)], "k long, items array<string>")
+    known = [(["a"], ["b"]), (["a", "c"], ["d"]), (["d"], ["a"])]
+    found = P.suggest(baskets, spark.createDataFrame(known, "antecedent array<string>, consequent array<string>"), "k")
+    assert found.rdd.getNumPartitions() == 9
+    assert {r.k: r.suggestions for r in found.collect()} == {
+        r.k: sorted({c[0] for a, c in known if set(a) <= set(r["items"])} - set(r["items"])) for r in baskets.collect()}
+    none = P.suggest(baskets, spark.createDataFrame([], "antecedent array<string>, consequent array<string>"), "k")
+    assert {tuple(r.suggestions) for r in none.collect()} == {()} and none.count() == 60
