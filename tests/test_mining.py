@@ -103,7 +103,7 @@ def test_blocks_are_dealt_to_as_many_parts(spark):
     sets, _ = P.fit(df, 0.1, block_size=20)
     assert {tuple(r["items"]): r["freq"] for r in sets.collect()} == {("a",): 420, ("b",): 300, ("a", "b"): 300}
     plan = sets._jdf.queryExecution().optimizedPlan().toString()
-    assert re.search(r"RepartitionByExpression \[block#\d+L\], 21", plan)
+    assert re.search(r"RepartitionByExpression \[direct_shuffle_partition_id\(block#\d+\)\], 21", plan)
 
 
 def test_pair_counts_equal_brute_force(spark):
